@@ -25,12 +25,13 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 CHUNK_KEY = ["topic", "partition", "chunk"]
 
 
-def with_chunk(df: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Add ``chunk = offset div chunk_size``."""
-    return df.withColumn("chunk", F.expr(f"`offset` div {int(chunk_size)}"))
+def with_chunk(df: DataFrame, chunk_size: int | None = None) -> DataFrame:
+    """Add ``chunk = offset div chunk_size`` (default :data:`CHUNK_SIZE`)."""
+    size = CHUNK_SIZE if chunk_size is None else chunk_size
+    return df.withColumn("chunk", F.expr(f"`offset` div {int(size)}"))
 
 
-def distinct_records(df: DataFrame, chunk_size: int = CHUNK_SIZE, layout: bool = True) -> DataFrame:
+def distinct_records(df: DataFrame, chunk_size: int | None = None, layout: bool = True) -> DataFrame:
     """One row per message ``(topic, partition, offset)``; repeated copies are dropped.
 
     Copies of a message are identical, so any one is kept.  With ``layout`` the result

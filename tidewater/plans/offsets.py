@@ -45,7 +45,7 @@ def consumer_lag_report(spark: SparkSession, base: str) -> DataFrame:
                     F.col("commit_time").alias("last_commit_time"))
 
 
-def pending_messages(messages: DataFrame, resume: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def pending_messages(messages: DataFrame, resume: DataFrame, chunk_size: int | None = None) -> DataFrame:
     """Distinct messages at or after each resume point: ``resume`` rows plus ``pending``.
 
     Messages are counted per offset chunk first.  Whole chunks after a resume point
@@ -54,7 +54,8 @@ def pending_messages(messages: DataFrame, resume: DataFrame, chunk_size: int = C
     """
     msgs = with_chunk(messages.select("topic", "partition", "offset").distinct(), chunk_size)
     per_chunk = msgs.groupBy("topic", "partition", "chunk").agg(F.count(F.lit(1)).alias("n"))
-    r = resume.withColumn("rchunk", F.expr(f"resume_offset div {int(chunk_size)}"))
+    size = CHUNK_SIZE if chunk_size is None else chunk_size
+    r = resume.withColumn("rchunk", F.expr(f"resume_offset div {int(size)}"))
     whole = r.join(per_chunk, ["topic", "partition"]).where(F.col("chunk") > F.col("rchunk")) \
         .groupBy(*GPT).agg(F.sum("n").alias("whole"))
     edge = msgs.join(r.withColumnRenamed("rchunk", "chunk"), ["topic", "partition", "chunk"]) \
