@@ -75,9 +75,23 @@ def read_records_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     ``kafka.bootstrap.servers`` and ``subscribe``.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
-    if fmt != "kafka":
-        return _project(reader.schema(ENVELOPE).load(path))
-    return _project(reader.load())
+    if fmt == "kafka":
+        return _project(reader.load())
+    folder, name = _stream_location(spark, path)
+    if name is not None:
+        # a file source watches a folder; a single-file table is picked out by name
+        reader = reader.option("pathGlobFilter", name)
+    return _project(reader.schema(ENVELOPE).load(folder))
+
+
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """``(folder, file name)`` for a single file, ``(path, None)`` for a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return p.getParent().toString(), p.getName()
+    return path, None
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
