@@ -38,10 +38,6 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuo
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
-def _vtype(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _is_absent(v: Column, t: Column) -> Column:
     # SQL null: the field is missing; VOID: the field holds JSON null
     return v.isNull() | (t == F.lit("VOID"))
@@ -62,16 +58,15 @@ def lenient_long(text: Column) -> Column:
              .otherwise(F.trim(text).try_cast("decimal(38,18)").try_cast("bigint")))
 
 
-def _number(v: Column, bits: int = 64) -> tuple[Column, Column]:
-    """(value, failed) of a lenient numeric field; absent or null gives 0."""
-    t = _vtype(v)
-    text = _scalar_text(v, t)
-    n = lenient_long(text)
-    if bits == 32:
-        n = n.try_cast("int")
-    value = F.when(_is_absent(v, t), F.lit(0).cast("int" if bits == 32 else "bigint")).otherwise(n)
-    failed = ~_is_absent(v, t) & value.isNull()
-    return value, failed
+#: Lenient numeric fields: output column, variant source, bits.
+_NUMBERS = (
+    ("count", "_v_count", 64),
+    ("payload_timestamp", "_v_timestamp", 64),
+    ("history_device_count", "_h_deviceCountInWindow", 32),
+    ("history_block_count", "_h_deviceBlockCountInWindow", 32),
+    ("history_last_seen", "_h_lastSeenTimestamp", 64),
+    ("history_window_start", "_h_windowStartTime", 64),
+)
 
 
 def parse_device_value(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -81,77 +76,87 @@ def parse_device_value(df: DataFrame, value_col: str = "value", keep: list[str]
     history_block_count, history_last_seen, history_window_start, meta, history_present``
     and ``parse_error`` (null when the value decodes).  Rows are never dropped, so
     the caller decides between keeping, quarantining or failing.
+
+    The decoding runs as a few staged projections (variants, their types, their text,
+    the numbers) so every sub-expression is evaluated once per row.
     """
     keep = list(keep if keep is not None else df.columns)
-    j = F.from_json(F.col(value_col), _VARIANT_SCHEMA, _JSON_OPTIONS)
-    stage = df.select(*keep, F.col(value_col).alias("_value"), j.alias("_j"))
-
-    v = {f: F.col(f"_j.`{f}`") for f in DEVICE_FIELDS}
-    t = {f: _vtype(v[f]) for f in ("id", "action", "history", "meta")}
-    typed = stage.select(
-        "*",
-        t["id"].alias("_t_id"),
-        t["action"].alias("_t_action"),
-        t["history"].alias("_t_history"),
-        t["meta"].alias("_t_meta"),
+    c = F.col
+    j = F.from_json(c(value_col), _VARIANT_SCHEMA, _JSON_OPTIONS)
+    s1 = df.select(*keep, c(value_col).alias("_value"), j.alias("_j"))
+
+    s2 = s1.select(
+        *keep, "_value",
+        (c("_j").isNull() | c("_j._corrupt_record").isNotNull()).alias("_bad_json"),
+        *[c(f"_j.`{f}`").alias(f"_v_{f}") for f in DEVICE_FIELDS],
+        *[F.try_variant_get(c("_j.`history`"), f"$.{h}", "variant").alias(f"_h_{h}") for h in HISTORY_FIELDS],
     )
-
-    def col(name: str) -> Column:
-        return F.col(name)
-
-    id_ok = _is_absent(v["id"], col("_t_id")) | (col("_t_id") == "STRING") | col("_t_id").rlike(_NUMERIC_TYPE)
-    action_ok = _is_absent(v["action"], col("_t_action")) | (col("_t_action") == "STRING") \
-        | col("_t_action").rlike(_NUMERIC_TYPE) | (col("_t_action") == "BOOLEAN")
-    count, count_bad = _number(v["count"])
-    ts, ts_bad = _number(v["timestamp"])
-
-    hist_absent = _is_absent(v["history"], col("_t_history"))
-    hist_obj = col("_t_history").startswith("OBJECT")
-    h = {f: F.try_variant_get(v["history"], f"$.{f}", "variant") for f in HISTORY_FIELDS}
-    hc, hc_bad = _number(h["deviceCountInWindow"], 32)
-    hb, hb_bad = _number(h["deviceBlockCountInWindow"], 32)
-    hl, hl_bad = _number(h["lastSeenTimestamp"])
-    hw, hw_bad = _number(h["windowStartTime"])
-    hist_bad = ~hist_absent & (~hist_obj | hc_bad | hb_bad | hl_bad | hw_bad)
-
-    meta_absent = _is_absent(v["meta"], col("_t_meta"))
-    meta_map = F.try_variant_get(v["meta"], "$", "map<string,variant>")
+    variants = [f"_v_{f}" for f in DEVICE_FIELDS] + [f"_h_{h}" for h in HISTORY_FIELDS]
+    s3 = s2.select("*", *[F.schema_of_variant(c(v)).alias(f"_t{v}") for v in variants])
+    s4 = s3.select("*", *[_scalar_text(c(src), c(f"_t{src}")).alias(f"_s{src}") for _, src, _ in _NUMBERS])
+
+    def number(src: str, bits: int) -> Column:
+        n = lenient_long(c(f"_s{src}"))
+        return n.try_cast("int") if bits == 32 else n
+
+    s5 = s4.select("*", *[number(src, bits).alias(f"_n{src}") for _, src, bits in _NUMBERS])
+
+    def absent(v: str) -> Column:
+        return _is_absent(c(v), c(f"_t{v}"))
+
+    def value(src: str, bits: int) -> Column:
+        zero = F.lit(0).cast("int" if bits == 32 else "bigint")
+        return F.when(absent(src), zero).otherwise(c(f"_n{src}"))
+
+    def failed(src: str) -> Column:
+        return ~absent(src) & c(f"_n{src}").isNull()
+
+    t_id, t_action, t_hist, t_meta = c("_t_v_id"), c("_t_v_action"), c("_t_v_history"), c("_t_v_meta")
+    id_ok = absent("_v_id") | (t_id == "STRING") | t_id.rlike(_NUMERIC_TYPE)
+    action_ok = absent("_v_action") | (t_action == "STRING") | t_action.rlike(_NUMERIC_TYPE) \
+        | (t_action == "BOOLEAN")
+    hist_absent = absent("_v_history")
+    hist_bad = ~hist_absent & (~t_hist.startswith("OBJECT")
+                               | failed("_h_deviceCountInWindow") | failed("_h_deviceBlockCountInWindow")
+                               | failed("_h_lastSeenTimestamp") | failed("_h_windowStartTime"))
+    meta_absent = absent("_v_meta")
+    meta_map = F.try_variant_get(c("_v_meta"), "$", "map<string,variant>")
+    s6 = s5.select("*", meta_map.alias("_meta_map"))
     meta_entry_bad = F.exists(
-        F.map_values(meta_map),
+        F.map_values(c("_meta_map")),
         lambda e: ~(e.isNull() | F.schema_of_variant(e).isin("STRING", "VOID")
                     | F.schema_of_variant(e).rlike(_NUMERIC_TYPE)))
-    meta_bad = ~meta_absent & (~col("_t_meta").startswith("OBJECT") | meta_entry_bad)
+    meta_bad = ~meta_absent & (~t_meta.startswith("OBJECT") | meta_entry_bad)
     meta_str = F.transform_values(
-        meta_map, lambda k, e: F.when(F.schema_of_variant(e) == "STRING", F.variant_get(e, "$", "string"))
+        c("_meta_map"), lambda k, e: F.when(F.schema_of_variant(e) == "STRING", F.variant_get(e, "$", "string"))
         .otherwise(e.cast("string")))
 
     reason = (
-        F.when(col("_value").isNull(), F.lit("null value"))
-        .when(F.trim(col("_value")) == "", F.lit("empty value"))
-        .when(col("_j").isNull() | col("_j._corrupt_record").isNotNull(), F.lit("not a single JSON object"))
+        F.when(c("_value").isNull(), F.lit("null value"))
+        .when(F.trim(c("_value")) == "", F.lit("empty value"))
+        .when(c("_bad_json"), F.lit("not a single JSON object"))
         .when(~id_ok, F.lit("id is neither a string nor a number"))
         .when(~action_ok, F.lit("action is not a scalar"))
-        .when(count_bad, F.lit("count is not a 64-bit number"))
-        .when(ts_bad, F.lit("timestamp is not a 64-bit number"))
+        .when(failed("_v_count"), F.lit("count is not a 64-bit number"))
+        .when(failed("_v_timestamp"), F.lit("timestamp is not a 64-bit number"))
         .when(hist_bad, F.lit("history is not an object of numbers in range"))
         .when(meta_bad, F.lit("meta is not an object of strings or numbers"))
     )
-
-    out = typed.select(
-        *keep,
-        F.when(_is_absent(v["id"], col("_t_id")), F.lit(None).cast("string"))
-         .otherwise(_scalar_text(v["id"], col("_t_id"))).alias("id"),
-        F.when(_is_absent(v["action"], col("_t_action")), F.lit(None).cast("string"))
-         .when(col("_t_action") == "STRING", F.variant_get(v["action"], "$", "string"))
-         .otherwise(v["action"].cast("string")).alias("action"),
-        count.alias("count"),
-        ts.alias("payload_timestamp"),
-        F.when(hist_absent, F.lit(None)).otherwise(hc).cast("int").alias("history_device_count"),
-        F.when(hist_absent, F.lit(None)).otherwise(hb).cast("int").alias("history_block_count"),
-        F.when(hist_absent, F.lit(None)).otherwise(hl).cast("bigint").alias("history_last_seen"),
-        F.when(hist_absent, F.lit(None)).otherwise(hw).cast("bigint").alias("history_window_start"),
+    nums = {out: value(src, bits) for out, src, bits in _NUMBERS}
+    hist_cols = ["history_device_count", "history_block_count", "history_last_seen", "history_window_start"]
+    decoded = F.struct(
+        F.when(absent("_v_id"), F.lit(None).cast("string")).otherwise(_scalar_text(c("_v_id"), t_id)).alias("id"),
+        F.when(absent("_v_action"), F.lit(None).cast("string"))
+         .when(t_action == "STRING", F.variant_get(c("_v_action"), "$", "string"))
+         .otherwise(c("_v_action").cast("string")).alias("action"),
+        nums["count"].alias("count"),
+        nums["payload_timestamp"].alias("payload_timestamp"),
+        *[F.when(hist_absent, F.lit(None)).otherwise(nums[h]).cast("int" if "count" in h else "bigint").alias(h)
+          for h in hist_cols],
         F.when(meta_absent, F.lit(None)).otherwise(meta_str).cast("map<string,string>").alias("meta"),
         (~hist_absent).alias("history_present"),
         reason.alias("parse_error"),
     )
-    return out
+    # the decoded fields leave through a one-row generator: a later filter on them
+    # (say, on parse_error) cannot be pushed below it and re-evaluate the decoding
+    return s6.select(*keep, F.inline(F.array(decoded)))

@@ -10,9 +10,12 @@ shuffle partition.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ from tidewater.functions.time import MINUTE_MS
 from tidewater.operators.lateness import with_event_time, with_lateness
 from tidewater.operators.records import distinct_records
 
+# Python workers run this module's pandas callables without importing the package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def text_records(raw: DataFrame, size_ms: int = MINUTE_MS, layout: bool = True) -> DataFrame:
     """Distinct messages with a non-null line, with ``ts`` and ``window_start``."""

@@ -73,3 +73,4 @@ def _count():
 
 
 _counter = _count()
+

@@ -15,10 +15,13 @@ again after a restart is not emitted twice.  The output goes to an idempotent si
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -29,6 +32,9 @@ from tidewater.operators import devices as D
 from tidewater.sources.envelope import read_records_stream
 from tidewater.sources.sinks import read_batches, write_batch
 
+# Python workers run this module's pandas callables without importing the package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INPUT_COLUMNS = ["key", "topic", "partition", "offset", "ts", "id", "action", "count", "history_last_seen"]
 OUTPUT_SCHEMA = ("key string, topic string, partition int, offset bigint, id string, action string, count bigint, "
                  "timestamp bigint, window_start bigint, device_count int, block_count int, last_seen bigint, "
