@@ -22,9 +22,11 @@ def _model_records(base):
     return out
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def case(request, tables):
     base = tables / request.param
+    if not base.is_dir():
+        pytest.skip(f"no {request.param} tables")
     return base, _model_records(base)
 
 

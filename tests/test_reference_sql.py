@@ -30,10 +30,12 @@ def _duck(base: Path, sql: str):
     return con.execute(sql).df()
 
 
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))
 def test_matches_reference_sql(spark, tables, sf, name):
     base = tables / sf
+    if not base.is_dir():
+        pytest.skip(f"no {sf} tables")
     want = _duck(base, (SQL_DIR / f"{name}.sql").read_text())
     got = _job(name)(spark, str(base)).toPandas()
     assert list(got.columns) == list(want.columns)
