@@ -74,6 +74,7 @@ def test_grace_drops_records_a_day_behind(spark):
     assert wc == {("a", 0): 2, ("a", 60000): 2, ("z", day): 1}
 
 
+# made-up payloads for the test, many deliberately malformed or out of range
 DECODE = [
     ('{"id":"d1","x":1}', ("d1", 0)),
     ('{"id":7}', ("7", 0)),
