@@ -74,3 +74,17 @@ def _count():
 
 _counter = _count()
 
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store for queries started from now on.
+
+    The stateful processors keep several state variables per key, which only the
+    RocksDB provider supports; it also keeps large state off the JVM heap.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)

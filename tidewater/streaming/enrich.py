@@ -29,6 +29,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tidewater.functions.device_json import parse_device_value
 from tidewater.functions.time import MINUTE_MS
 from tidewater.operators import devices as D
+from tidewater.session import use_rocksdb_state
 from tidewater.sources.envelope import read_records_stream
 from tidewater.sources.sinks import read_batches, write_batch
 
@@ -175,6 +176,7 @@ def run_enrichment(spark: SparkSession, source: str, output: str, checkpoint: st
     records that cannot be enriched.  With ``available_now`` the queries stop when the
     input present at start has been processed.
     """
+    use_rocksdb_state(spark)
     raw = read_records_stream(spark, source, fmt, options)
     trig = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     queries = [enrich_stream(raw).writeStream.foreachBatch(_publish(output, latest))

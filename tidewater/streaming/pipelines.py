@@ -14,6 +14,7 @@ from tidewater.functions.text import token_rows
 from tidewater.functions.time import MINUTE_MS, default_grace
 from tidewater.functions.device_json import parse_device_value
 from tidewater.operators import devices as D
+from tidewater.session import use_rocksdb_state
 from tidewater.sources.envelope import read_records_stream
 from tidewater.sources.sinks import read_batches, read_upserted, write_batch
 
@@ -31,6 +32,7 @@ def _sink(path: str):
 
 
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool, name: str | None = None):
+    use_rocksdb_state(df.sparkSession)
     w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
