@@ -8,10 +8,10 @@ after it has measured the smaller side at run time.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects; applied by :func:`configure` when a caller builds a session.
 DEFAULTS = {
@@ -43,37 +43,37 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage cuts.
 
-    It comes from ``spark.checkpoint.dir`` when the cluster names one.  Only when that
-    setting is absent (a local run or a test) does this make a fresh folder and register
-    it, so a cluster job never writes to a machine-local path behind the operator's back.
+    It comes from ``spark.checkpoint.dir``.  Only a local session may leave that unset and
+    then gets a fresh folder of its own; on a cluster no machine-local folder would do.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidewater-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint root for one job's intermediate output."""
     base = checkpoint_root(spark)
     if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
-
+        base = "/" + base[len("file:"):].lstrip("/")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-def _count():
-    i = 0
-    while True:
-        i += 1
-        yield i
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the shared folder and read again.
 
-_counter = _count()
-
+    This cuts the lineage: what follows reads the files, so it neither computes ``df``
+    again nor depends on executors that held parts of it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
