@@ -96,7 +96,7 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
     out = length.astype(np.uint64)
     padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
     for k in range(size):
-        step = mix(padded[begin + k] + np.uint64(k + 1) * np.uint64(_BASE))
+        step = mix(padded[begin + k] + np.uint64((k + 1) * _BASE % (1 << 64)))
         out = out + np.where(k < length, step, np.uint64(0)) * np.uint64(2 * k + 3)
     return mix(out), at
 
