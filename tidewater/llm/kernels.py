@@ -52,9 +52,14 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of the bytes of each range, from running sums, so overlapping ranges are cheap."""
-    up, down = _power_table(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
+    return range_hashes_of(data.astype(np.uint64), starts, ends)
+
+
+def range_hashes_of(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The same for ranges of any unsigned 64-bit values."""
+    up, down = _power_table(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values + np.uint64(1)) * up[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
