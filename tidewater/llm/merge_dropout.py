@@ -8,7 +8,8 @@ executors.  Documents spread over ``VARIANTS`` variants by their id.  With a rat
 the result equals that of the library.
 
 No piece of the vocabulary goes on after a word's end, so words are encoded on their own,
-each one once per slice of texts and variant, all at the same time in array operations.
+each one once per variant, and all new ones of a slice of texts at the same time in array
+operations.
 
 Every text decodes to itself.  Characters outside the vocabulary become bytes, also the
 character that stands for a blank inside the vocabulary.  Null texts give null lists and
@@ -32,6 +33,8 @@ from tidewater.llm import kernels as k
 
 RATE = 0.1
 VARIANTS = 4
+#: Encoded words that a worker keeps at most; it starts anew beyond, which costs only time.
+KEPT_UNITS = 600_000
 BLANK = "▁"
 #: Stands for a literal ``BLANK`` of a text while it is encoded; no valid text has it.
 LITERAL = "\ud800"
@@ -64,6 +67,11 @@ class MergeDropout:
         merges = {(ids[p[:c]] << 32) | ids[p[c:]]: i for p, i in ids.items() for c in range(1, len(p)) if p[:c] in ids and p[c:] in ids}
         self.pairs = np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[x] for x in self.pairs.tolist()], np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.seen: dict[int, dict[str, int]] = {}
+        self.ids, self.cuts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _dropped(self, unit: np.ndarray, place: np.ndarray, piece: np.ndarray) -> np.ndarray:
         h = k.mix(unit + k.mix(place.astype(np.uint64) * np.uint64(65536 * 65536) + piece.astype(np.uint64)))
@@ -77,28 +85,36 @@ class MergeDropout:
         codes = text.astype(np.uint64)
         key = k.range_hashes_of(codes, start, start + length)
         key = k.mix(key + variants.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(self.seed))
-        # one symbol per character; what a merge swallows is marked by size 0
         piece, at, unit = self.chars[text].astype(np.int64), np.arange(len(text)), np.repeat(np.arange(len(units)), length)
-        final = np.full(len(text), -2, np.int64)
-        while len(piece):
-            pair = (piece[:-1] << 32) | piece[1:]
-            ok = (unit[:-1] == unit[1:]) & (piece[:-1] >= 0) & (piece[1:] >= 0)
+        final = np.full(len(text), -2, np.int64)  # a character that a merge swallows stays at -2
+
+        def candidates(i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Rank and result of merging symbol ``i`` with the next one."""
+            j = np.minimum(i + 1, len(piece) - 1)
+            pair = (piece[i] << 32) | piece[j]
             hit = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            ok &= self.pairs[hit] == pair
-            new = self.merged[hit]
+            ok = (self.pairs[hit] == pair) & (piece[i] >= 0) & (i < j) & (unit[i] == unit[j])
+            made = self.merged[hit]
             if self.rate:
-                ok &= ~self._dropped(key[unit[:-1]], at[:-1] - start[unit[:-1]], new)
-            value = np.full(len(piece), _NEVER)
-            value[:-1][ok] = (self.rank[new[ok]] << 36) | np.flatnonzero(ok)
+                ok &= ~self._dropped(key[unit[i]], at[i] - start[unit[i]], made)
+            return np.where(ok, self.rank[made] << 36, _NEVER), made
+
+        rank, made = candidates(np.arange(len(piece)))
+        while len(piece):
             heads = np.flatnonzero(np.concatenate([[True], unit[1:] != unit[:-1]]))
-            best = np.minimum.reduceat(value, heads)
+            best = np.minimum.reduceat(rank | np.arange(len(piece)), heads)
             going = best < _NEVER
             left = best[going] & ((1 << 36) - 1)
-            piece[left] = new[left]
+            piece[left] = made[left]
             stay = np.repeat(going, np.diff(np.append(heads, len(piece))))
             final[at[~stay]] = piece[~stay]
             stay[left + 1] = False
-            piece, at, unit = piece[stay], at[stay], unit[stay]
+            moved = np.cumsum(stay)[left] - 1
+            piece, at, unit, rank, made = piece[stay], at[stay], unit[stay], rank[stay], made[stay]
+            # only the pairs on both sides of a merge are new
+            new = np.concatenate([moved, moved[moved > 0] - 1])
+            if len(new):
+                rank[new], made[new] = candidates(new)
         kept = np.flatnonzero(final > -2)
         return self._with_bytes(final[kept], text[kept], np.searchsorted(kept, np.append(start, len(text))))
 
@@ -117,24 +133,27 @@ class MergeDropout:
 
     def encode(self, texts: list[str], variants: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and the texts' offsets in them."""
-        seen: dict[int, dict[str, int]] = {}
+        if len(self.cuts) > KEPT_UNITS:
+            self._forget()
+        old = len(self.cuts) - 1
         units: list[str] = []
         of_unit: list[int] = []
         order: list[int] = []
         ends = [0]
         for text, variant in zip(texts, variants):
-            known = seen.setdefault(variant, {})
+            known = self.seen.setdefault(variant, {})
             found = _units(BLANK + text.replace(BLANK, LITERAL).replace(" ", BLANK)) if text else []
             for u in set(found).difference(known):
-                known[u] = len(units)
+                known[u] = old + len(units)
                 units.append(u)
                 of_unit.append(variant)
             order.extend(map(known.__getitem__, found))
             ends.append(len(order))
-        if not units:
-            return np.zeros(0, np.int32), np.zeros(len(ends), np.int64)
-        ids, cuts = self.split_units(units, np.array(of_unit))
-        unit = np.array(order, np.int64)
+        if units:
+            ids, cuts = self.split_units(units, np.array(of_unit))
+            self.cuts = np.concatenate([self.cuts, cuts[1:] + len(self.ids)])
+            self.ids = np.concatenate([self.ids, ids])
+        ids, cuts, unit = self.ids, self.cuts, np.array(order, np.int64)
         count = np.diff(cuts)[unit]
         begin = np.concatenate([[0], np.cumsum(count)])
         flat = np.arange(begin[-1]) - np.repeat(begin[:-1] - cuts[:-1][unit], count)
@@ -157,8 +176,8 @@ def encode(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
                 texts = part.column(column).to_pylist()
                 c = coder(path, rate, seed)
                 ids, ends = c.encode([t or "" for t in texts], part.column(len(names)).to_pylist())

@@ -16,34 +16,37 @@ other columns are ignored.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Split pattern of the vocabulary.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Characters outside these blocks are left to the tokenizer: Latin, Greek, Cyrillic, punctuation, kana, common Han.
-OTHER = "[^\\x00-\\x1b\\x20-\\u024f\\u0391-\\u03a1\\u03a3-\\u03ff\\u0400-\\u0481\\u2010-\\u2027\\u3041-\\u3096\\u30a1-\\u30fa\\u4e00-\\u9fa5]"
+#: Letters of the common blocks: Latin, Greek, Cyrillic, kana, Han.
+LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0391-\u03a1\u03a3-\u03f5\u0400-\u0481\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5"
+#: The vocabulary's published split pattern, for texts of these letters, ASCII, Latin-1 signs and dashes.
+PATTERN = rf" ?[{LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\s0-9{LETTERS}]+|\s+(?!\S)|\s+"
+#: A character that PATTERN does not class.
+OTHER = rf"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xbb\xbf\xd7\xf7\u2010-\u2027{LETTERS}]"
 #: Counts of merged words that a worker keeps at most; it starts anew beyond, which costs only time.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 700_000
 
 
 class TokenCounter:
     """Counts tokens as the tokenizer in ``path`` does."""
 
     def __init__(self, path: str):
-        import regex
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.split = regex.compile(PATTERN).findall
-        self.whole_only = regex.compile("|".join([OTHER, *map(regex.escape, added)])).search
+        self.split = re.compile(PATTERN).findall
+        self.whole_only = re.compile("|".join([OTHER, *map(re.escape, added)])).search
         strings = [self.tokenizer.decode([i], skip_special_tokens=False) for i in range(self.tokenizer.get_vocab_size())]
         self.single = {s for s, n in zip(strings, self._encoded(strings)) if n == 1 and s not in added}
         self.merged: dict[str, int] = {}
@@ -51,6 +54,16 @@ class TokenCounter:
     def _encoded(self, texts: list[str]) -> list[int]:
         return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merge(self, words: list[str]) -> None:
+        """Learn the counts of new pre-tokens; those that are a blank and letters can share one text."""
+        plain = [w for w in words if w[0] == " " and w[1:].isalpha()]
+        for at in range(0, len(plain), 4096):
+            part = plain[at:at + 4096]
+            tokens = self.tokenizer.encode("".join(part), add_special_tokens=False)
+            self.merged.update(zip(part, np.bincount(tokens.word_ids, minlength=len(part)).tolist()))
+        rest = [w for w in words if w not in self.merged]
+        self.merged.update(zip(rest, self._encoded(rest)))
+
     def count(self, texts: list[str]) -> list[int]:
         out, whole, rest = [0] * len(texts), [], []
         single, merged = self.single, self.merged
@@ -65,7 +78,7 @@ class TokenCounter:
             if more := [p for p in parts if p not in single]:
                 rest.append((i, more))
         new = list({p for _, more in rest for p in more if p not in merged})
-        merged.update(zip(new, self._encoded(new)))
+        self._merge(new)
         for i, more in rest:
             out[i] += sum(map(merged.__getitem__, more)) - len(more)
         for i, n in zip(whole, self._encoded([texts[i] for i in whole])):
