@@ -15,8 +15,8 @@ last in the order, which keeps the regions of shared passages small.
 
 *Inside a region* documents are sorted by size, which is their distance from the empty set.
 By the triangle inequality only sizes within a factor of 0.85 can pair up, and so can only
-documents with close shingle counts in 32 fixed classes.  Only the pairs that are left get
-their exact similarity computed.
+documents with close shingle counts in 32 fixed classes.  Of the pairs that are left, those
+not yet connected get their exact similarity computed.
 
 *Recursion.*  A region with over ``REGION`` documents (a group of near copies, say) first
 compares neighbours only.  What these links connect is one component.  Documents of the region
@@ -35,11 +35,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import kernels as k
-from tidewater.llm.tables import BROADCAST_ROWS, join_side
+from tidewater.llm.tables import join_side
 from tidewater.operators.graph import connected_components
 from tidewater.session import saved
 
@@ -158,30 +158,62 @@ def _join_regions(like: Similarity):
     return run
 
 
-def verified(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs ``a, b`` whose exact similarity reaches the threshold."""
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, sets in like.sets(batch.column(1)):
-                ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), k.list_array(np.concatenate(sets).view(np.int64), ends)], ["id", "s"])
+def _compare_with_hub(like: Similarity):
+    """Of rows ``hub, part, member, doc_id, text``, each hub before its members: the pairs that link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(0, np.uint64)
         for batch in batches:
-            keep = []
-            x, y = batch.column(2), batch.column(3)
-            for i in range(batch.num_rows):
-                s, t = x[i].values.to_numpy(), y[i].values.to_numpy()
-                both = len(s) + len(t) - len(np.unique(np.concatenate([s, t])))
-                keep.append(100 * both >= like.percent * (len(s) + len(t) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            hub, member = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+            keep = np.zeros(batch.num_rows, bool)
+            for row, sets in like.sets(batch.column(4)):
+                for i, s in enumerate(sets, row):
+                    if not member[i]:
+                        own = s
+                        continue
+                    both = len(np.intersect1d(own, s, assume_unique=True))
+                    keep[i] = 100 * both >= like.percent * (len(own) + len(s) - both)
+            yield pa.RecordBatch.from_arrays([pa.array(hub[keep]), batch.column(3).filter(pa.array(keep))], ["a", "b"])
+
+    return run
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(join_side(docs, ids, ["doc_id"], "inner").mapInArrow(load, "id long, s array<long>"), "sets")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("x")), "a") \
-        .join(sets.select(F.col("id").alias("b"), F.col("s").alias("y")), "b").select("a", "b", "x", "y")
-    return both.mapInArrow(run, "a long, b long")
+
+def verified(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """Those of the pairs ``a, b`` whose exact similarity reaches the threshold.
+
+    The texts ``b`` go to their ``a``, which is read first; a task holds one set and reads
+    the others one by one.  An ``a`` with many pairs is read in several parts.
+    """
+    pairs = pairs.withColumn("part", F.row_number().over(Window.partitionBy("a").orderBy("b")) / 256) \
+        .withColumn("part", F.floor("part").cast("long"))
+    hubs = pairs.select("a", "part").distinct().select(F.col("a").alias("doc_id"), F.struct(F.col("a").alias("hub"), "part", F.lit(False).alias("member")).alias("at"))
+    members = pairs.select(F.col("b").alias("doc_id"), F.struct(F.col("a").alias("hub"), "part", F.lit(True).alias("member")).alias("at"))
+    side = hubs.unionByName(members).groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    rows = join_side(docs, side, ["doc_id"], "inner").select(F.explode("at").alias("at"), "doc_id", "text") \
+        .select("at.hub", "at.part", "at.member", "doc_id", "text")
+    return rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "member") \
+        .mapInArrow(_compare_with_hub(like), "a long, b long")
+
+
+def connect(pairs: DataFrame, links: DataFrame | None, docs: DataFrame, like: Similarity) -> tuple[DataFrame, DataFrame]:
+    """``links, groups``: enough links among the candidate ``pairs`` (``a < b``) to connect all that belong together.
+
+    Each document is first compared with one candidate.  Pairs that this connects need no
+    comparison; of the others, each round compares eight times as many, until none is left.
+    """
+    most = 1
+    while True:
+        turn = Window.partitionBy("b").orderBy("a")
+        ranked = saved(pairs.withColumn("turn", F.row_number().over(turn)), "candidates")
+        new = saved(verified(ranked.where(F.col("turn") <= most).select("a", "b"), docs, like), "links")
+        links = new if links is None else links.unionByName(new)
+        groups = saved(connected_components(links, "a", "b"), "groups")
+        of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+        pairs = ranked.where(F.col("turn") > most).join(of("a"), "a", "left").join(of("b"), "b", "left") \
+            .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
+        pairs, most = saved(pairs, "candidates"), most * 8
+        if pairs.limit(1).count() == 0:
+            return links, groups
 
 
 def components(docs: DataFrame, like: Similarity) -> DataFrame:
@@ -193,25 +225,22 @@ def components(docs: DataFrame, like: Similarity) -> DataFrame:
     found = saved(regions.repartition("pivot").sortWithinPartitions("pivot", "n", "doc_id")
                   .mapInArrow(_join_regions(like), "a long, b long, large boolean").distinct(), "pairs")
     pairs = found.where("NOT large").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
-    links = saved(verified(pairs, docs, like), "links")
-    groups = saved(connected_components(links, "a", "b"), "groups")
+    links, groups = connect(pairs, None, docs, like)
     large = found.where("large").select(F.col("a").alias("pivot"))
     if large.limit(1).count():
-        links = links.unionByName(_recursion(regions, large, groups, docs, like))
-        groups = saved(connected_components(links, "a", "b"), "groups")
+        links, groups = connect(_far_pairs(regions, large, groups, like), links, docs, like)
     heads = first.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select("same", "n", F.coalesce("component", "doc_id").alias("head"))
     return profiles.select("doc_id", "n", "same").join(heads, ["same", "n"], "left") \
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("head", "doc_id").alias("component_id"))
 
 
-def _recursion(regions: DataFrame, large: DataFrame, groups: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """Links between documents of large regions that are in different components so far."""
+def _far_pairs(regions: DataFrame, large: DataFrame, groups: DataFrame, like: Similarity) -> DataFrame:
+    """Candidate pairs of documents of large regions that are in different components so far."""
     inside = join_side(regions, large, ["pivot"], "inner") \
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
     mixed = inside.groupBy("pivot").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("pivot")
-    # one row per document with all its open regions: a pair then meets once, in its first shared region
     open_rows = saved(inside.join(mixed, "pivot"), "open")
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(-float(np.log(like.percent / 100)))).cast("long")
     a = open_rows.select("pivot", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"), F.col("profile").alias("p_a"), band.alias("band"))
@@ -228,8 +257,7 @@ def _recursion(regions: DataFrame, large: DataFrame, groups: DataFrame, docs: Da
 
     pairs = a.join(b, ["pivot", "band"]).where(near).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "p_a", "p_b") \
         .mapInArrow(close, "a long, b long")
-    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "far-pairs")
-    return saved(verified(pairs, docs, like), "far-links")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
