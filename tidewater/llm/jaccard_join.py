@@ -44,6 +44,7 @@ from tidewater.operators.graph import connected_components
 from tidewater.session import saved
 
 CLASSES = 32
+WIDE = 1024
 REGION = 48
 #: Slots of the table of common shingles.
 COMMON = 1 << 22
@@ -195,13 +196,37 @@ def verified(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
         .mapInArrow(_compare_with_hub(like), "a long, b long")
 
 
+def _narrowed(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """The candidate pairs whose shingle counts are also close in ``WIDE`` classes, which long texts need."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, sets in like.sets(batch.column(1)):
+                wide = [np.minimum(np.bincount((s >> np.uint64(40)) % np.uint64(WIDE), minlength=WIDE), 255).astype(np.uint8).tobytes() for s in sets]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets]), pa.array(wide, pa.binary())], ["id", "n", "wide"])
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for total, x, y in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
+                p, q = (np.frombuffer(v.as_buffer(), np.uint8).astype(np.int16) for v in (x, y))
+                keep.append(np.abs(p - q).sum() <= total - 2 * -(-like.percent * total // (100 + like.percent)))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wide = saved(join_side(docs, ids, ["doc_id"], "inner").mapInArrow(count, "id long, n long, wide binary"), "wide")
+    x, y = (wide.select(F.col("id").alias(e), F.col("n").alias(f"n_{e}"), F.col("wide").alias(f"w_{e}")) for e in "ab")
+    return pairs.join(x, "a").join(y, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "w_a", "w_b") \
+        .mapInArrow(close, "a long, b long")
+
+
 def connect(pairs: DataFrame, links: DataFrame | None, docs: DataFrame, like: Similarity) -> tuple[DataFrame, DataFrame]:
     """``links, groups``: enough links among the candidate ``pairs`` (``a < b``) to connect all that belong together.
 
     Each document is first compared with one candidate.  Pairs that this connects need no
     comparison; of the others, each round compares eight times as many, until none is left.
     """
-    most = 1
+    pairs, most = _narrowed(saved(pairs, "candidates"), docs, like), 1
     while True:
         turn = Window.partitionBy("b").orderBy("a")
         ranked = saved(pairs.withColumn("turn", F.row_number().over(turn)), "candidates")
