@@ -34,7 +34,7 @@ from tidewater.llm import kernels as k
 RATE = 0.1
 VARIANTS = 4
 #: Encoded words that a worker keeps at most; it starts anew beyond, which costs only time.
-KEPT_UNITS = 600_000
+KEPT_UNITS = 200_000
 BLANK = "▁"
 #: Stands for a literal ``BLANK`` of a text while it is encoded; no valid text has it.
 LITERAL = "\ud800"
@@ -176,8 +176,8 @@ def encode(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
                 texts = part.column(column).to_pylist()
                 c = coder(path, rate, seed)
                 ids, ends = c.encode([t or "" for t in texts], part.column(len(names)).to_pylist())
