@@ -10,7 +10,22 @@ import json
 import re
 from decimal import Decimal, InvalidOperation
 
-_DEC = json.JSONDecoder(parse_float=Decimal)
+
+
+class Real(Decimal):
+    """A number with a fraction or exponent that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+def _no_constant(name):
+    raise ValueError(name)
+
+
+_DEC = json.JSONDecoder(parse_float=Real, parse_constant=_no_constant)
 _PLAIN = re.compile(r"^\s*([-+]?[0-9]+)(\.[0-9]*)?\s*$")
 I64 = (-(1 << 63), (1 << 63) - 1)
 I32 = (-(1 << 31), (1 << 31) - 1)
@@ -58,7 +73,7 @@ def _text(v):
     if isinstance(v, int):
         return str(v)
     if isinstance(v, Decimal):
-        return format(v.normalize(), "f") if v == v.to_integral() else str(v.normalize())
+        return v.text
     raise Bad("type")
 
 
@@ -97,7 +112,7 @@ def parse(value):
         if m is None:
             out["meta"] = None
         elif isinstance(m, dict):
-            out["meta"] = {k: (None if x is None else _text(x)) for k, x in m.items()}
+            out["meta"] = {k: _text(x) for k, x in m.items()}
         else:
             raise Bad("meta")
         return out

@@ -34,7 +34,8 @@ DEVICE_FIELDS = ("id", "action", "count", "timestamp", "history", "meta")
 HISTORY_FIELDS = ("deviceCountInWindow", "deviceBlockCountInWindow", "lastSeenTimestamp", "windowStartTime")
 
 _VARIANT_SCHEMA = ", ".join(f"`{f}` variant" for f in DEVICE_FIELDS) + ", `_corrupt_record` string"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
@@ -49,6 +50,16 @@ def _scalar_text(v: Column, t: Column) -> Column:
              .when(t.rlike(_NUMERIC_TYPE), v.cast("string")))
 
 
+def _number_text(value: Column, field: str, v: Column) -> Column:
+    """A numeric field as it is written in the JSON ``value``, such as ``1.50`` or ``1e5``.
+
+    A nested object may have a field of the same name, so the text must also have the value.
+    """
+    texts = F.regexp_extract_all(value, F.lit(rf'"{field}"\s*:\s*(-?[0-9][-+0-9.eE]*)'), F.lit(1))
+    number = F.try_variant_get(v, "$", "double")
+    return F.coalesce(F.get(F.filter(texts, lambda t: t.try_cast("double") == number), F.lit(0)), v.cast("string"))
+
+
 def lenient_long(text: Column) -> Column:
     """A numeric text as a 64-bit integer, fractions truncated toward zero; null if it does not fit."""
     # plain decimal notation: the integer digits are the truncated value, exactly
@@ -124,8 +135,7 @@ def parse_device_value(df: DataFrame, value_col: str = "value", keep: list[str]
     s6 = s5.select("*", meta_map.alias("_meta_map"))
     meta_entry_bad = F.exists(
         F.map_values(c("_meta_map")),
-        lambda e: ~(e.isNull() | F.schema_of_variant(e).isin("STRING", "VOID")
-                    | F.schema_of_variant(e).rlike(_NUMERIC_TYPE)))
+        lambda e: e.isNull() | ~((F.schema_of_variant(e) == "STRING") | F.schema_of_variant(e).rlike(_NUMERIC_TYPE)))
     meta_bad = ~meta_absent & (~t_meta.startswith("OBJECT") | meta_entry_bad)
     meta_str = F.transform_values(
         c("_meta_map"), lambda k, e: F.when(F.schema_of_variant(e) == "STRING", F.variant_get(e, "$", "string"))
@@ -145,7 +155,9 @@ def parse_device_value(df: DataFrame, value_col: str = "value", keep: list[str]
     nums = {out: value(src, bits) for out, src, bits in _NUMBERS}
     hist_cols = ["history_device_count", "history_block_count", "history_last_seen", "history_window_start"]
     decoded = F.struct(
-        F.when(absent("_v_id"), F.lit(None).cast("string")).otherwise(_scalar_text(c("_v_id"), t_id)).alias("id"),
+        F.when(absent("_v_id"), F.lit(None).cast("string"))
+         .when(t_id == "STRING", F.variant_get(c("_v_id"), "$", "string"))
+         .otherwise(_number_text(c("_value"), "id", c("_v_id"))).alias("id"),
         F.when(absent("_v_action"), F.lit(None).cast("string"))
          .when(t_action == "STRING", F.variant_get(c("_v_action"), "$", "string"))
          .otherwise(c("_v_action").cast("string")).alias("action"),

@@ -1,42 +1,23 @@
-"""Connected components of the device-block graph by label propagation.
-
-Nodes are device ids and block keys; each record links its id to its key.  Every node
-starts with a label, and each round a node takes the smallest label among itself and
-its neighbours, alternating between the two sides of the bipartite graph.  Labels only
-decrease, so the rounds stop when no label changes; the fixed point labels every
-node with the smallest key of its component.
-
-Each round is two grouped minimums over the distinct edges (partial aggregation
-keeps a device with many blocks cheap).  The lineage is cut with ``checkpoint()``
-every round, in the shared folder ``spark.checkpoint.dir`` names.
-"""
+"""Connected components of the device-block graph: each record links its id to its key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_root
+from tidewater.operators.graph import connected_components
+from tidewater.session import saved
+
 
+def block_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``id, component, devices, blocks`` for the edges ``id, key`` (exact strings).
 
-def block_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``id, component, devices, blocks`` for the edges ``id, key`` (exact strings)."""
-    checkpoint_root(spark)
-    e = edges.select("id", "key").distinct().checkpoint()
-    # a device starts with its smallest block; a block with its own name
-    ids = e.groupBy("id").agg(F.min("key").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        keys = e.join(ids, "id").groupBy("key").agg(F.min("label").alias("label"))
-        new_ids = e.join(keys, "key").groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new_ids.join(ids.withColumnRenamed("label", "old"), "id") \
-            .where(F.col("label") < F.col("old")).limit(1).count()
-        ids = new_ids
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes_dev = ids.groupBy("label").agg(F.count(F.lit(1)).alias("devices"))
-    sizes_blk = e.join(ids, "id").select("key", "label").distinct().groupBy("label") \
-        .agg(F.count(F.lit(1)).alias("blocks"))
-    return ids.join(sizes_dev, "label").join(sizes_blk, "label") \
-        .select("id", F.col("label").alias("component"), "devices", "blocks")
+    The component is the smallest block key in it.
+    """
+    # the first letter keeps blocks apart from devices of the same name, and before them
+    ends = edges.select(F.concat(F.lit("b"), "key").alias("src"), F.concat(F.lit("d"), "id").alias("dst"))
+    nodes = saved(connected_components(ends), "components")
+    block = F.col("node").startswith("b")
+    sizes = nodes.groupBy("component").agg(F.count_if(~block).alias("devices"), F.count_if(block).alias("blocks"))
+    return nodes.where(~block).join(sizes, "component").select(
+        F.substring("node", 2, 1 << 30).alias("id"), F.substring("component", 2, 1 << 30).alias("component"), "devices", "blocks")

@@ -16,11 +16,11 @@ the summary at run time; above the threshold it stays a shuffle join.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.records import CHUNK_KEY
+from tidewater.session import saved
 
 PART = ["topic", "partition"]
 
@@ -34,9 +34,9 @@ def prefix_max(df: DataFrame, values: dict[str, Column], include_self: bool = Fa
     qualifies.  ``df`` must carry ``chunk``.
     """
     names = list(values)
-    # both levels read the rows; keeping them (memory, then disk) avoids decoding twice,
-    # and a lost block is rebuilt from lineage
-    src = df.select("*", *[values[n].alias(f"_v_{n}") for n in names]).persist(StorageLevel.MEMORY_AND_DISK)
+    # both levels read the rows; a written table avoids decoding twice and, unlike a
+    # cached one, never answers for the same path after it has grown
+    src = saved(df.select("*", *[values[n].alias(f"_v_{n}") for n in names]), "ordered")
 
     summary = src.groupBy(*CHUNK_KEY).agg(*[F.max(f"_v_{n}").alias(f"_s_{n}") for n in names])
     before = Window.partitionBy(*PART).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -64,8 +64,7 @@ def previous_in_order(df: DataFrame, group: list[str], value: str, out: str,
     """
     keys = [*CHUNK_KEY, *group]
     w = Window.partitionBy(*keys).orderBy(order)
-    local = df.select("*", F.lag(value).over(w).alias("_prev"), F.row_number().over(w).alias("_rn")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    local = saved(df.select("*", F.lag(value).over(w).alias("_prev"), F.row_number().over(w).alias("_rn")), "ordered")
 
     last = local.groupBy(*keys).agg(F.max_by(F.col(value), F.col(order)).alias("_last"))
     by_chunk = Window.partitionBy(*PART, *group).orderBy("chunk")

@@ -1,6 +1,6 @@
 """Command-line entry point: run one job over a folder of tables and write its result.
 
-    python -m tidewater.plans.cli JOB --input TABLES --output OUT [--checkpoint CKPT] [--format parquet]
+    python -m tidewater.plans.cli JOB --input TABLES --output OUT [--checkpoint CKPT]
 
 Batch jobs write their result to ``OUT`` (Parquet, or JSON lines for the keyed
 message jobs).  ``enrich-stream`` and ``word-totals-stream`` run continuously-capable
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     if a.job in BATCH:
         df = BATCH[a.job](spark, a.input)
         if a.job in KEYED_JSON:
-            df.write.mode("overwrite").partitionBy("topic").json(a.output)
+            df.write.mode("append").partitionBy("topic").json(a.output)
         else:
             df.write.mode("overwrite").parquet(a.output)
     elif a.job in ("land-device-log", "land-text-lines"):

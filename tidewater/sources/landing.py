@@ -3,15 +3,13 @@
 The table keeps the envelope as received plus ``day`` (the UTC date of the record
 timestamp) and is partitioned by ``topic`` and ``day``.  A run:
 
-1. reads the landed positions, the largest landed offset of every source partition;
-2. keeps the input messages past those positions, one row per ``(topic, partition,
-   offset)`` (repeated copies land once);
-3. appends them in one write job.
-
-Because a topic is an append-only log, a message at or below a landed position was
-landed by an earlier run, so rerunning over the same input appends nothing and a run
-after a stop resumes where the last committed write ended.  The positions table has
-one row per source partition.
+1. keeps one row per ``(topic, partition, offset)`` of the input;
+2. leaves out the messages that the same day of the table already holds;
+3. appends the rest in one write job.
+
+A run that stopped while it committed its files may have landed some days and not others.
+As every message is looked up on its own, the next run lands exactly what is missing, and
+rerunning over the same input appends nothing.
 """
 
 from __future__ import annotations
@@ -36,26 +34,19 @@ def landed_table(spark: SparkSession, dest: str) -> DataFrame | None:
     return df.select(*ENVELOPE_COLUMNS, "day")
 
 
-def landed_positions(spark: SparkSession, dest: str) -> DataFrame | None:
-    """Largest landed offset per ``(topic, partition)``."""
-    t = landed_table(spark, dest)
-    if t is None:
-        return None
-    return t.groupBy("topic", "partition").agg(F.max("offset").alias("_landed"))
-
-
-def new_messages(raw: DataFrame, positions: DataFrame | None) -> DataFrame:
-    """Messages of ``raw`` past the landed positions, one row each, with ``day``."""
-    d = raw.select(*ENVELOPE_COLUMNS)
-    if positions is not None:
-        d = d.join(positions, ["topic", "partition"], "left") \
-            .where(F.col("_landed").isNull() | (F.col("offset") > F.col("_landed"))).drop("_landed")
-    d = d.dropDuplicates(["topic", "partition", "offset"])
-    return d.withColumn("day", F.to_date("timestamp"))
+def new_messages(raw: DataFrame, landed: DataFrame | None) -> DataFrame:
+    """Messages of ``raw`` that are not in ``landed`` yet, one row each, with ``day``."""
+    d = raw.select(*ENVELOPE_COLUMNS).dropDuplicates(["topic", "partition", "offset"])
+    # the UTC date, whatever the session's time zone
+    d = d.withColumn("day", F.date_from_unix_date(F.floor(F.unix_millis("timestamp") / 86_400_000).cast("int")))
+    if landed is None:
+        return d
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"l.{c}")) for c in ("topic", "day", "partition", "offset")]
+    return d.alias("d").join(landed.alias("l"), same, "left_anti")
 
 
 def land(spark: SparkSession, raw: DataFrame, dest: str) -> DataFrame:
     """Append the not-yet-landed messages of ``raw`` to ``dest`` and return the landed table."""
-    fresh = new_messages(raw, landed_positions(spark, dest))
+    fresh = new_messages(raw, landed_table(spark, dest))
     fresh.write.mode("append").partitionBy("topic", "day").parquet(dest)
     return landed_table(spark, dest)

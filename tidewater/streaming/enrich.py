@@ -42,6 +42,10 @@ OUTPUT_SCHEMA = ("key string, topic string, partition int, offset bigint, id str
                  "late boolean")
 
 
+#: Offsets whose arrival is kept in one state entry.
+SEEN_CHUNK = 8192
+
+
 class PartitionHistory(StatefulProcessor):
     """Enrichment state of one source partition."""
 
@@ -49,6 +53,7 @@ class PartitionHistory(StatefulProcessor):
         self.size = size_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "chunk bigint", "bits binary")
         self.progress = handle.getValueState("progress", "newest_window bigint, last_offset bigint")
         self.devices = handle.getMapState("device_counts", "id string", "n int")
         self.blocks = handle.getMapState("block_counts", "key string", "n int")
@@ -67,14 +72,28 @@ class PartitionHistory(StatefulProcessor):
                 base[cont] = rows.loc[cont, col].map(stored).to_numpy()
         return base + rows.groupby([col, "window_start"]).cumcount().to_numpy()
 
+    def _unseen(self, pdf: pd.DataFrame) -> pd.DataFrame:
+        """Rows whose offset did not come before; one bit per message is kept."""
+        new = np.ones(len(pdf), dtype=bool)
+        offsets = pdf["offset"].to_numpy()
+        for chunk in np.unique(offsets // SEEN_CHUNK):
+            here = np.flatnonzero(offsets // SEEN_CHUNK == chunk)
+            stored = self.seen.getValue((int(chunk),))
+            bits = np.zeros(SEEN_CHUNK, bool) if stored is None else np.unpackbits(np.frombuffer(stored[0], np.uint8)).astype(bool)
+            new[here] = ~bits[offsets[here] % SEEN_CHUNK]
+            bits[offsets[here] % SEEN_CHUNK] = True
+            self.seen.updateValue((int(chunk),), (np.packbits(bits).tobytes(),))
+        return pdf[new]
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
         state = self.progress.get() if self.progress.exists() else None
         newest0 = None if state is None else int(state[0])
         last_off = None if state is None else int(state[1])
-        pdf = pdf.drop_duplicates("offset").sort_values("offset", kind="stable")
-        if last_off is not None:
-            pdf = pdf[pdf["offset"] > last_off]
+        pdf = self._unseen(pdf.drop_duplicates("offset").sort_values("offset", kind="stable"))
+        if last_off is not None and len(pdf) and pdf["offset"].iloc[0] < last_off:
+            raise RuntimeError(f"{key}: offset {pdf['offset'].iloc[0]} arrived after offset {last_off}; "
+                               "the history needs each partition in order")
         if pdf.empty:
             return
         pdf = pdf.reset_index(drop=True)
@@ -147,6 +166,13 @@ def enrich_stream(raw: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
 
 def _publish(output: str, latest: str | None):
     def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # several writes read the batch; the stateful step must run once
+        try:
+            publish(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
         # published rows carry the keyed JSON message next to the typed columns
         withjson = batch.withColumn("ts", F.col("timestamp"))
         msg = D.encode_enriched(withjson).select("topic", "partition", "offset", F.col("value").alias("message"))
@@ -161,7 +187,8 @@ def _publish(output: str, latest: str | None):
 
 def _quarantine(output: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        q = D.quarantine_reason(parse_device_value(batch)).where(F.col("reason").isNotNull())
+        q = D.quarantine_reason(parse_device_value(batch)).where(F.col("reason").isNotNull()) \
+            .dropDuplicates(["topic", "partition", "offset"])
         write_batch(q.select("key", "topic", "partition", "offset", "value", "reason"), output, batch_id)
     return run
 
