@@ -11,7 +11,8 @@ linear-time suffix array, but stops at depth ``LENGTH``, as longer prefixes deci
    names (a hash of the gram and one of the whole stretch), which ranks the sampled
    suffixes to full depth in one step instead of by repeated tripling.
 3. *Merge the rest.*  Where stretches share a gram but not a name, a match begins or ends
-   inside.  There every single window is named, once for each different stretch.
+   inside.  There every single window is named, once for each different stretch, if the
+   half of it that all windows on that side of the gram hold is repeated too.
 4. *Compare neighbours.*  Equal names are adjacent in sorted order; a window whose name
    occurs at two places is repeated.
 
@@ -38,6 +39,8 @@ from tidewater.session import saved
 
 LENGTH = 200
 GRAM = 32
+#: A window without the gram has this many bytes on one of its sides at least.
+SIDE = (LENGTH - GRAM) // 2
 #: Low bits of a sampled value that hold its position; the others hold its hash.
 PLACE = 31
 
@@ -68,8 +71,28 @@ def _name_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             columns = [k.range_hashes(data, sample, sample + GRAM).view(np.int64),
                        k.range_hashes(data, first, last + LENGTH).view(np.int64),
                        batch.column(0).to_numpy()[row:row + len(offsets) - 1][text],
-                       (first - offsets[text]).astype(np.int32), (last - offsets[text]).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "name", "text_id", "first", "last"])
+                       *((x - offsets[text]).astype(np.int32) for x in (first, last, sample))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "name", "text_id", "first", "last", "sample"])
+
+
+def _name_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split each asked stretch into the windows that reach ``SIDE`` bytes left of the gram and the others.
+
+    The others reach as far to the right.  Each side is named by the bytes that all its windows hold.
+    """
+    for batch in batches:
+        for row, data, offsets in k.slices(batch.column(1)):
+            for i in range(len(offsets) - 1):
+                asked = batch.column(2)[row + i].values
+                gram, first, last, whole, sample = (asked.field(c).to_numpy(zero_copy_only=False) for c in range(5))
+                own = data[offsets[i]:offsets[i + 1]]
+                for left in (True, False):
+                    a, b = (first, np.minimum(last, sample - SIDE)) if left else (np.maximum(first, sample - SIDE + 1), last)
+                    ok = a <= b
+                    start = sample[ok] - SIDE * left
+                    columns = [gram[ok], k.range_hashes(own, start, start + SIDE + GRAM).view(np.int64),
+                               np.full(ok.sum(), batch.column(0)[row + i].as_py()), a[ok].astype(np.int32), b[ok].astype(np.int32), whole[ok]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "name", "text_id", "first", "last", "whole"])
 
 
 def _name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,14 +114,18 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     """``text_id, windows``: runs ``first, last`` of repeated window starts; ``texts`` has ``text_id, text``."""
     place = F.struct("text_id", "first")
     twice = lambda rows, *by: rows.groupBy(*by).agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select(*by)
-    runs = saved(texts.mapInArrow(_name_stretches, "gram long, name long, text_id long, first int, last int"), "stretches")
+    runs = saved(texts.mapInArrow(_name_stretches, "gram long, name long, text_id long, first int, last int, sample int"), "stretches")
     grams = runs.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.min("name").alias("lo"), F.max("name").alias("hi")) \
         .where("a != b").select("gram", (F.col("lo") != F.col("hi")).alias("mixed"))
     shared = saved(runs.join(grams, "gram"), "shared")
     whole = saved(twice(shared, "gram", "name").withColumn("whole", F.lit(True)), "whole")
     shared = shared.join(whole, ["gram", "name"], "left").withColumn("whole", F.coalesce("whole", F.lit(False)))
-    asked = shared.where("mixed").groupBy("gram", "name", "whole").agg(F.min(F.struct("text_id", "first", "last")).alias("at")) \
-        .groupBy("at.text_id").agg(F.collect_list(F.struct("gram", "at.first", "at.last", "whole")).alias("asked"))
+    asked = shared.where("mixed").groupBy("gram", "name", "whole").agg(F.min(F.struct("text_id", "first", "last", "sample")).alias("at")) \
+        .groupBy("at.text_id").agg(F.collect_list(F.struct("gram", "at.first", "at.last", "whole", "at.sample")).alias("asked"))
+    sides = saved(join_side(texts, asked, ["text_id"], "inner").select("text_id", "text", "asked")
+                  .mapInArrow(_name_sides, "gram long, name long, text_id long, first int, last int, whole boolean"), "sides")
+    asked = sides.join(twice(sides, "gram", "name"), ["gram", "name"]) \
+        .groupBy("text_id").agg(F.collect_list(F.struct("gram", "first", "last", "whole")).alias("asked"))
     windows = saved(join_side(texts, asked, ["text_id"], "inner").select("text_id", "text", "asked")
                     .mapInArrow(_name_windows, "gram long, name long, text_id long, first int, whole boolean"), "windows")
     single = windows.where("NOT whole").join(twice(windows, "gram", "name"), ["gram", "name"]).select("text_id", "first", F.col("first").alias("last"))
