@@ -112,7 +112,7 @@ def _name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """``text_id, windows``: runs ``first, last`` of repeated window starts; ``texts`` has ``text_id, text``."""
-    place = F.struct("text_id", "first")
+    place = F.xxhash64("text_id", "first")  # a number, so the sums need no sorting
     twice = lambda rows, *by: rows.groupBy(*by).agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select(*by)
     runs = saved(texts.mapInArrow(_name_stretches, "gram long, name long, text_id long, first int, last int, sample int"), "stretches")
     grams = runs.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.min("name").alias("lo"), F.max("name").alias("hi")) \
