@@ -16,6 +16,8 @@ the summary at run time; above the threshold it stays a shuffle join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,3 +86,29 @@ def arrival_rank(df: DataFrame, group: list[str], out: str, order: str = "offset
     """
     w = Window.partitionBy(*PART, *group).orderBy(order)
     return df.withColumn(out, (F.row_number().over(w) - 1).cast("int"))
+
+
+def number_runs(df: DataFrame, group: str, time: str, order: list[str],
+                continues: Callable[[Column, Column], Column], bucket_ms: int = 3_600_000) -> DataFrame:
+    """Add ``run``: 1, 2, ... per ``group``, where rows that continue the one before share a run.
+
+    Rows are ordered by ``time`` (epoch ms) and then ``order``.  ``continues(before, row)``
+    gets both rows as structs and must not return null.  Each time bucket of a group is
+    scanned on its own; one summary row per bucket joins the runs up, so a group with a
+    large share of all rows is never scanned in one task.
+    """
+    row = F.struct(time, *order, *[c for c in df.columns if c not in (time, *order)])
+    d = df.select("*", F.floor(F.col(time) / bucket_ms).alias("_bucket"), row.alias("_row"))
+    w = Window.partitionBy(group, "_bucket").orderBy(time, *order)
+    d = d.withColumn("_before", F.lag("_row").over(w))
+    breaks = F.when(F.col("_before").isNull() | continues(F.col("_before"), F.col("_row")), 0).otherwise(1)
+    d = saved(d.withColumn("_breaks", breaks).withColumn("_inside", F.sum("_breaks").over(w)).drop("_before"), "runs")
+
+    by_bucket = Window.partitionBy(group).orderBy("_bucket")
+    ends = d.groupBy(group, "_bucket").agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"),
+                                           F.max("_inside").alias("_n")) \
+        .withColumn("_before", F.lag("_last").over(by_bucket))
+    opens = F.when(F.col("_before").isNull() | ~continues(F.col("_before"), F.col("_first")), 1).otherwise(0)
+    carry = ends.withColumn("_opens", opens) \
+        .select(group, "_bucket", (F.sum(F.col("_opens") + F.col("_n")).over(by_bucket) - F.col("_n")).alias("_carry"))
+    return d.join(carry, [group, "_bucket"]).select(*df.columns, (F.col("_carry") + F.col("_inside")).alias("run"))

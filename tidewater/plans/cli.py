@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from tidewater.plans import devices, offsets, tables, text
+from tidewater.plans import devices, histories, offsets, tables, text
 from tidewater.session import builder
 from tidewater.sources.envelope import read_table, table_path
 from tidewater.sources.landing import land
@@ -28,10 +28,13 @@ BATCH = {
     "enrich-device-history": devices.enrich_device_history,
     "publish-enriched-device-log": devices.publish_enriched_device_log,
     "forward-device-log": devices.forward_device_log,
+    "device-block-history": histories.device_block_history,
+    "device-sessions": histories.device_sessions,
+    "refresh-last-seen-table": histories.refreshed_messages,
     "compact-last-seen": tables.compact_last_seen_topic,
     "consumer-lag": offsets.consumer_lag_report,
 }
-KEYED_JSON = {"publish-enriched-device-log", "forward-device-log"}
+KEYED_JSON = {"publish-enriched-device-log", "forward-device-log", "refresh-last-seen-table"}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -48,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     if a.job in BATCH:
         df = BATCH[a.job](spark, a.input)
         if a.job in KEYED_JSON:
-            df.write.mode("append").partitionBy("topic").json(a.output)
+            df.write.mode("append").partitionBy(*[c for c in df.columns if c == "topic"]).json(a.output)
         else:
             df.write.mode("overwrite").parquet(a.output)
     elif a.job in ("land-device-log", "land-text-lines"):
