@@ -16,8 +16,9 @@ linear-time suffix array, but stops at depth ``LENGTH``, as longer prefixes deci
 4. *Compare neighbours.*  Equal names are adjacent in sorted order; a window whose name
    occurs at two places is repeated.
 
-Sums per name combine before the shuffle, so a passage in a third of all texts is no
-hot spot.  Texts are not shuffled as long as those with repeats are few enough to list.
+Counts per name combine before the shuffle, and only names found twice are joined back, so a
+passage in a third of all texts is no hot spot.  Texts are not shuffled as long as those with
+repeats are few enough to list.
 
 Null texts count as empty.  Each row is judged with all others, repeated rows and copies
 included: copies of at least ``LENGTH`` bytes are removed whole.  Other columns are ignored.
@@ -110,44 +111,57 @@ def _name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "name", "text_id", "first", "whole"])
 
 
-def repeated_windows(texts: DataFrame) -> DataFrame:
-    """``text_id, windows``: runs ``first, last`` of repeated window starts; ``texts`` has ``text_id, text``."""
-    place = F.xxhash64("text_id", "first")  # a number, so the sums need no sorting
-    twice = lambda rows, *by: rows.groupBy(*by).agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select(*by)
+def _merge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that each text's windows cover, as few spans."""
+    for batch in batches:
+        starts, ends, cuts = [], [], [0]
+        for windows in batch.column(1):
+            first, last = (windows.values.field(c).to_numpy() for c in (0, 1))
+            order = np.argsort(first)
+            first, reach = first[order], np.maximum.accumulate(last[order] + LENGTH)
+            new = np.flatnonzero(np.concatenate([[True], first[1:] > reach[:-1]]))
+            starts.append(first[new])
+            ends.append(reach[np.append(new[1:], len(first)) - 1])
+            cuts.append(cuts[-1] + len(new))
+        if starts:
+            spans = pa.StructArray.from_arrays([pa.array(np.concatenate(x), pa.int32()) for x in (starts, ends)], ["start", "end"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), spans)], ["text_id", "repeats"])
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """``text_id, repeats``: the byte spans that repeated windows cover; ``texts`` has ``text_id, text``."""
+    twice = lambda rows, *by: rows.groupBy(*by).count().where("count > 1").select(*by)
     runs = saved(texts.mapInArrow(_name_stretches, "gram long, name long, text_id long, first int, last int, sample int"), "stretches")
-    grams = runs.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.min("name").alias("lo"), F.max("name").alias("hi")) \
-        .where("a != b").select("gram", (F.col("lo") != F.col("hi")).alias("mixed"))
-    shared = saved(runs.join(grams, "gram"), "shared")
-    whole = saved(twice(shared, "gram", "name").withColumn("whole", F.lit(True)), "whole")
-    shared = shared.join(whole, ["gram", "name"], "left").withColumn("whole", F.coalesce("whole", F.lit(False)))
-    asked = shared.where("mixed").groupBy("gram", "name", "whole").agg(F.min(F.struct("text_id", "first", "last", "sample")).alias("at")) \
+    shared = saved(join_side(runs, twice(runs, "gram"), ["gram"], "inner"), "shared")
+    mixed = shared.groupBy("gram").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).where("lo < hi").select("gram")
+    whole = twice(shared, "gram", "name").withColumn("whole", F.lit(True))
+    shared = join_side(shared, whole, ["gram", "name"]).withColumn("whole", F.coalesce("whole", F.lit(False)))
+    asked = join_side(shared, mixed, ["gram"], "inner") \
+        .groupBy("gram", "name", "whole").agg(F.min(F.struct("text_id", "first", "last", "sample")).alias("at")) \
         .groupBy("at.text_id").agg(F.collect_list(F.struct("gram", "at.first", "at.last", "whole", "at.sample")).alias("asked"))
     sides = saved(join_side(texts, asked, ["text_id"], "inner").select("text_id", "text", "asked")
                   .mapInArrow(_name_sides, "gram long, name long, text_id long, first int, last int, whole boolean"), "sides")
-    asked = sides.join(twice(sides, "gram", "name"), ["gram", "name"]) \
+    asked = join_side(sides, twice(sides, "gram", "name"), ["gram", "name"], "inner") \
         .groupBy("text_id").agg(F.collect_list(F.struct("gram", "first", "last", "whole")).alias("asked"))
     windows = saved(join_side(texts, asked, ["text_id"], "inner").select("text_id", "text", "asked")
                     .mapInArrow(_name_windows, "gram long, name long, text_id long, first int, whole boolean"), "windows")
-    single = windows.where("NOT whole").join(twice(windows, "gram", "name"), ["gram", "name"]).select("text_id", "first", F.col("first").alias("last"))
+    single = join_side(windows.where("NOT whole"), twice(windows, "gram", "name"), ["gram", "name"], "inner") \
+        .select("text_id", "first", F.col("first").alias("last"))
     return shared.where("whole").select("text_id", "first", "last").unionByName(single) \
-        .groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
+        .groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("windows")) \
+        .mapInArrow(_merge_windows, "text_id long, repeats array<struct<start: int, end: int>>")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, windows, copied in zip(batch.column(1), batch.column(2), batch.column(3)):
+        for text, repeats, copied in zip(batch.column(1), batch.column(2), batch.column(3)):
             data = (text.as_py() or "").encode()
             spans = []
             if copied.as_py() and len(data) >= LENGTH:
                 spans = [(0, len(data))]
-            elif windows.is_valid:
-                first, last = (windows.values.field(c).to_numpy() for c in (0, 1))
-                for a, b in sorted(zip(first.tolist(), (last + LENGTH).tolist())):
-                    if spans and a <= spans[-1][1]:
-                        spans[-1] = (spans[-1][0], max(b, spans[-1][1]))
-                    else:
-                        spans.append((a, b))
+            elif repeats.is_valid:
+                spans = list(zip(*(repeats.values.field(c).to_pylist() for c in (0, 1))))
             kept, at = hashlib.sha256(), 0
             for a, b in spans:
                 kept.update(data[at:a])
@@ -164,8 +178,8 @@ def removed_spans(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"), F.coalesce("doc_id", F.lit(-1)).alias("row"))
     once = saved(docs.groupBy("text_id").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies")), "copies")
     texts = join_side(docs, once.select("text_id", "row"), ["text_id", "row"], "inner").select("text_id", "text")
-    marks = repeated_windows(texts).join(once.where("copies > 1").select("text_id", F.lit(True).alias("copied")), "text_id", "full")
-    rows = join_side(docs, marks, ["text_id"]).select("doc_id", "text", "windows", "copied")
+    marks = repeated_spans(texts).join(once.where("copies > 1").select("text_id", F.lit(True).alias("copied")), "text_id", "full")
+    rows = join_side(docs, marks, ["text_id"]).select("doc_id", "text", "repeats", "copied")
     return rows.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                                  "spans array<struct<start: long, end: long>>")
 
