@@ -72,8 +72,19 @@ def _name_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             columns = [k.range_hashes(data, sample, sample + GRAM).view(np.int64),
                        k.range_hashes(data, first, last + LENGTH).view(np.int64),
                        batch.column(0).to_numpy()[row:row + len(offsets) - 1][text],
-                       *((x - offsets[text]).astype(np.int32) for x in (first, last, sample))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "name", "text_id", "first", "last", "sample"])
+                       (first - offsets[text]) << 16 | (last - first) << 8 | (sample - last)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "name", "text_id", "place"])
+
+
+def _with_places(stretches: DataFrame) -> DataFrame:
+    """``first, last, sample`` from a ``place``, which holds all three while stretches are shuffled.
+
+    The windows of a stretch all hold its gram, so both distances are below 256.
+    """
+    first = F.shiftright("place", 16)
+    last = first + F.shiftright("place", 8).bitwiseAND(F.lit(255))
+    sample = last + F.col("place").bitwiseAND(F.lit(255))
+    return stretches.select("gram", "name", "text_id", *(x.cast("int").alias(n) for x, n in ((first, "first"), (last, "last"), (sample, "sample"))))
 
 
 def _name_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,8 +142,8 @@ def _merge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``text_id, repeats``: the byte spans that repeated windows cover; ``texts`` has ``text_id, text``."""
     twice = lambda rows, *by: rows.groupBy(*by).count().where("count > 1").select(*by)
-    runs = saved(texts.mapInArrow(_name_stretches, "gram long, name long, text_id long, first int, last int, sample int"), "stretches")
-    shared = saved(join_side(runs, twice(runs, "gram"), ["gram"], "inner"), "shared")
+    runs = saved(texts.mapInArrow(_name_stretches, "gram long, name long, text_id long, place long"), "stretches")
+    shared = saved(_with_places(join_side(runs, twice(runs, "gram"), ["gram"], "inner")), "shared")
     mixed = shared.groupBy("gram").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).where("lo < hi").select("gram")
     whole = twice(shared, "gram", "name").withColumn("whole", F.lit(True))
     shared = join_side(shared, whole, ["gram", "name"]).withColumn("whole", F.coalesce("whole", F.lit(False)))
