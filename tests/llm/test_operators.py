@@ -179,3 +179,25 @@ def test_near_vectors_equal_brute_force(spark):
     true = (unit @ unit.T >= 0.95).sum(1) - 1
     assert (got.loc[range(len(rows)), "n_links"].to_numpy() == true).mean() > 0.98
     assert (got.loc[900:, "n_links"] == 0).all() and got.loc[900:, "kept"].all()
+
+
+def linked(rows):
+    """``n_links, component_id`` of each row by comparing all pairs."""
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    component = np.arange(len(rows))
+    while (least := np.where(near, component[None, :], len(rows)).min(1)).tolist() != component.tolist():
+        component = least
+    return list(zip((near.sum(1) - 1).tolist(), component.tolist()))
+
+
+def test_links_beyond_full_neighbour_lists_are_found(spark):
+    g = np.random.default_rng(4)
+    turned = lambda x, cosine: cosine * x + np.sqrt(1 - cosine ** 2) * (y := (z := g.standard_normal(x.shape)) - (z @ x) * x) / np.linalg.norm(y)
+    start = [x / np.linalg.norm(x) for x in g.standard_normal((44, 32))]
+    pairs = [v for x in start[:40] for v in (x, turned(x, 0.97)) for _ in range(12)]
+    crowds = [turned(c, 0.9995) for x in start[40:] for c in (x, turned(x, 0.965)) for _ in range(30)]
+    rows = np.array(pairs + crowds).astype(np.float32)[g.permutation(len(pairs) + len(crowds))]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    got = near_vectors.link_vectors(table).orderBy("vec_id").collect()
+    assert [(x["n_links"], x["component_id"]) for x in got] == linked(rows)

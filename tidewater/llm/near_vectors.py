@@ -1,16 +1,18 @@
 """Near-duplicate embeddings by NN-descent: neighbours of neighbours are likely neighbours.
 
-1. *Start.*  Each vector gets the ``LIST`` best neighbours from blocks of vectors that
+1. *Copies.*  Equal vectors are compared once and count with their multiplicity.
+2. *Start.*  Each vector gets the ``LIST`` best neighbours from blocks of vectors that
    are adjacent in the order of random-hyperplane codes, for several sets of planes.
-2. *Descend.*  Around every vector, its neighbours and those that list it are compared
-   with each other, and better neighbours replace worse ones.
-3. *Audit.*  A fixed sample of vectors is compared with all vectors.  Rounds go on until
-   the lists hold ``RECALL`` of the sample's true links, or no list changes any more.
-4. *Enlarge.*  A list whose entries all reach the threshold is saturated: there may be
-   more.  It is enlarged to its whole component of links, which is compared exactly, block
-   by block.
-5. *Keep.*  Pairs with a cosine of at least ``THRESHOLD`` in double precision are links.
-
+3. *Descend.*  Around every vector, its neighbours and those that list it are compared
+   with each other, and better neighbours replace worse ones, until no list changes.
+4. *Connect.*  Pairs with a cosine of at least ``THRESHOLD`` in double precision are links, and
+   vectors that links connect form a component.
+5. *Look outside.*  A list can be full of links while there are more.  So each vector then
+   looks for the best neighbours outside its own component, from steps 2 to 4 with fresh planes.
+   This goes on until a pass finds no link between two components.
+6. *Count.*  All links of a vector lie in its component, which is compared exactly, block by block.
+
+Step 5 is also the audit of the search: its fresh planes put every vector, not a sample, beside others.
 Blocks and neighbourhoods have a bounded size, so a vector with very many near copies
 fills many small tasks, not a large one.
 
@@ -34,12 +36,11 @@ from tidewater.operators.graph import connected_components
 from tidewater.session import saved
 
 THRESHOLD = 0.95
-RECALL = 0.98
 LIST = 8
 BLOCK = 256
 PLANES = 6
-#: Vectors of the audit.
-AUDITED = 256
+#: Components of up to ``SMALL`` vectors are counted together, about ``BLOCK`` vectors at a time.
+SMALL = 32
 PAIRS = "u long, w long, cosine double"
 
 
@@ -50,11 +51,11 @@ def unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _best(ids: np.ndarray, rows: np.ndarray, floor: np.ndarray | float = -1.0) -> tuple[np.ndarray, ...]:
-    """The ``LIST`` nearest other members for each member of a small group, above its ``floor``."""
+def _best(ids: np.ndarray, parts: np.ndarray, rows: np.ndarray, floor: np.ndarray | float = -1.0) -> tuple[np.ndarray, ...]:
+    """For each member of a small group, the ``LIST`` nearest members of other components, above its ``floor``."""
     near = rows @ rows.T
-    near[ids[:, None] == ids[None, :]] = -2
-    top = np.argsort(-near, axis=1)[:, :LIST]
+    near[parts[:, None] == parts[None, :]] = -2
+    top = np.argpartition(-near, LIST - 1, axis=1)[:, :LIST] if len(ids) > LIST else np.argsort(-near, axis=1)
     value = np.take_along_axis(near, top, 1)
     i, j = np.nonzero(value > np.broadcast_to(np.asarray(floor), len(ids))[:, None])
     return ids[i], ids[top[i, j]], value[i, j]
@@ -72,86 +73,110 @@ def _top(pairs: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= LIST).drop("place")
 
 
-def first_lists(vectors: DataFrame) -> DataFrame:
-    """Neighbours within blocks of similar codes."""
+def first_lists(vectors: DataFrame, turn: int = 0) -> DataFrame:
+    """Neighbours within blocks of similar codes; each ``turn`` has planes of its own."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = unit(batch.column(1))
+            rows = unit(batch.column(2))
             for k in range(PLANES):
-                planes = np.random.default_rng(k).standard_normal((rows.shape[1], 40))
+                planes = np.random.default_rng(turn * PLANES + k).standard_normal((rows.shape[1], 40))
                 code = ((rows @ planes > 0) << np.arange(39, -1, -1)).sum(1) + (k << 40)
-                yield pa.RecordBatch.from_arrays([pa.array(code), batch.column(0), batch.column(1)], ["code", "vec_id", "v"])
+                yield pa.RecordBatch.from_arrays([pa.array(code), *batch.columns], ["code", "vec_id", "part_of", "v"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows = batch.column(1).to_numpy(), unit(batch.column(2))
-            yield _emit([_best(ids[at:at + BLOCK], rows[at:at + BLOCK]) for at in range(0, len(ids), BLOCK)])
+            ids, parts, rows = batch.column(1).to_numpy(), batch.column(2).to_numpy(), unit(batch.column(3))
+            yield _emit([_best(ids[at:at + BLOCK], parts[at:at + BLOCK], rows[at:at + BLOCK]) for at in range(0, len(ids), BLOCK)])
 
-    codes = vectors.mapInArrow(coded, "code long, vec_id long, v array<float>")
+    codes = vectors.select("vec_id", "part_of", "v").mapInArrow(coded, "code long, vec_id long, part_of long, v array<float>")
     return _top(codes.repartitionByRange("code", "vec_id").sortWithinPartitions("code", "vec_id").mapInArrow(blocks, PAIRS))
 
 
-def descend(vectors: DataFrame, lists: DataFrame) -> DataFrame:
-    """One round: the members of each neighbourhood are compared with each other."""
+def descend(vectors: DataFrame, lists: DataFrame, inner: DataFrame) -> DataFrame:
+    """One round: the members of each neighbourhood are compared with each other.
+
+    ``inner`` has neighbours of the same component, which belong to the neighbourhood too.
+    """
     floor = lists.groupBy("u").agg(F.min("cosine").alias("floor"), F.count(F.lit(1)).alias("n")) \
         .select(F.col("u").alias("vec_id"), F.when(F.col("n") >= LIST, F.col("floor")).otherwise(-1.0).alias("floor"))
-    both = lists.select(F.col("u").alias("center"), F.col("w").alias("vec_id")) \
-        .unionByName(lists.select(F.col("w").alias("center"), F.col("u").alias("vec_id"))).distinct()
+    known = lists.select("u", "w").unionByName(inner.select("u", "w"))
+    both = known.select(F.col("u").alias("center"), F.col("w").alias("vec_id")) \
+        .unionByName(known.select(F.col("w").alias("center"), F.col("u").alias("vec_id"))).distinct()
     # a vector listed by very many others has several neighbourhoods
     size = Window.partitionBy("center").orderBy(F.xxhash64("vec_id", "center"))
     both = both.withColumn("part", F.floor((F.row_number().over(size) - 1) / (4 * LIST)))
-    members = both.join(vectors, "vec_id").join(floor, "vec_id").select("center", "part", "vec_id", "floor", "v")
+    members = both.join(vectors, "vec_id").join(floor, "vec_id", "left") \
+        .select("center", "part", "vec_id", "part_of", F.coalesce("floor", F.lit(-1.0)).alias("floor"), "v")
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:  # a neighbourhood cut by a batch's end is compared in two halves
-            ids, rows, low = batch.column(2).to_numpy(), unit(batch.column(4)), batch.column(3).to_numpy()
-            key = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
+            center, part, ids, parts, low = (batch.column(c).to_numpy() for c in range(5))
+            rows, key = unit(batch.column(5)), np.stack([center, part])
             cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1).tolist(), len(ids)]
-            yield _emit([_best(ids[a:b], rows[a:b], low[a:b]) for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1])
+            yield _emit([_best(ids[a:b], parts[a:b], rows[a:b], low[a:b]) for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1])
 
     better = members.repartition("center", "part").sortWithinPartitions("center", "part").mapInArrow(around, PAIRS)
     return _top(lists.unionByName(better))
 
 
-def audit(vectors: DataFrame, lists: DataFrame, threshold: float) -> float:
-    """The share of the true links of a fixed sample that the lists hold; a full list counts as complete."""
-    asked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toPandas()
-    ids, rows = asked["vec_id"].to_numpy(), np.stack(asked["v"]).astype(np.float64)
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+def _settled(vectors: DataFrame, lists: DataFrame, inner: DataFrame) -> DataFrame:
+    """The lists after as many rounds as change any."""
+    state = lambda: tuple(lists.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, w))")).first())
+    lists = saved(lists, "lists")
+    before, now = None, state()
+    while now != before:
+        lists = saved(descend(vectors, lists, inner), "lists")
+        before, now = now, state()
+    return lists
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = (rows @ unit(batch.column(1)).T >= threshold) & (ids[:, None] != batch.column(0).to_numpy()[None, :])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(1))], ["u", "n"])
-
-    true = vectors.mapInArrow(compare, "u long, n long").groupBy("u").agg(F.sum("n").alias("n"))
-    held = lists.where(F.col("cosine") >= threshold).groupBy("u").agg(F.count(F.lit(1)).alias("held"))
-    most = F.least("n", F.lit(LIST))
-    found, all_links = true.join(held, "u", "left").agg(F.sum(F.least(most, F.coalesce("held", F.lit(0)))), F.sum(most)).first()
-    return found / all_links if all_links else 1.0
-
-
-def _count_in_components(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """``vec_id, n_links`` for all members of components that hold a saturated list."""
-    place = Window.partitionBy("component").orderBy("node")
-    side = groups.withColumn("block", F.floor((F.row_number().over(place) - 1) / 1024).cast("long")) \
-        .withColumn("blocks", F.max("block").over(Window.partitionBy("component")))
-    rows = vectors.join(side.withColumnRenamed("node", "vec_id"), "vec_id") \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "blocks")))
+
+def find_components(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``vectors`` (``vec_id, v``) with ``part_of``: the smallest vector that links connect each with."""
+    plain, turn = vectors, 0
+    vectors = plain.withColumn("part_of", F.col("vec_id"))
+    lists = inner = links = plain.sparkSession.createDataFrame([], PAIRS)
+    while True:
+        lists = _settled(vectors, _top(lists.unionByName(first_lists(vectors, turn))), inner)
+        new = lists.where(F.col("cosine") >= threshold)
+        if new.limit(1).count() == 0:
+            return vectors
+        links, turn = saved(links.unionByName(new), "links"), turn + 1
+        groups = connected_components(links, "u", "w").select(F.col("node").alias("vec_id"), F.col("component").alias("part_of"))
+        vectors = saved(plain.join(groups, "vec_id", "left").withColumn("part_of", F.coalesce("part_of", "vec_id")), "vectors")
+        end = lambda name: vectors.select(F.col("vec_id").alias(name), F.col("part_of").alias(f"{name}_part"))
+        placed = saved(lists.join(end("u"), "u").join(end("w"), "w"), "placed")
+        inner = saved(_top(inner.unionByName(placed.where("u_part = w_part").select("u", "w", "cosine"))), "inner")
+        lists = placed.where("u_part != w_part").select("u", "w", "cosine")
+
+
+def _count_in_components(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``head, part_of, n``: how many rows link with each vector of ``vectors`` (``vec_id, v, copies, part_of``)."""
+    place = Window.partitionBy("part_of").orderBy("vec_id")
+    side = vectors.select("vec_id", "part_of").withColumn("at", F.row_number().over(place) - 1) \
+        .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("part_of"))).where("size > 1").drop("part_of")
+    side = saved(side, "side")
+    bundles = side.where(F.col("size") <= SMALL).count() // BLOCK + 1
+    rows = vectors.join(side, "vec_id").withColumns({
+        "small": F.col("size") <= SMALL, "block": F.floor(F.col("at") / 1024).cast("long"),
+        "bundle": F.when(F.col("size") <= SMALL, F.pmod(F.xxhash64("part_of"), F.lit(bundles))).otherwise(F.col("part_of"))}) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("size") - 1) / 1024).cast("long"))))
     pair = [F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")]
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         x = np.stack(group["v"]).astype(np.float64)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        near, block = x @ x.T >= threshold, group["block"].to_numpy()
+        near, block, part = x @ x.T >= threshold, group["block"].to_numpy(), group["part_of"].to_numpy()
+        near &= part[:, None] == part[None, :]
         np.fill_diagonal(near, False)
         if group["i"].iloc[0] != group["j"].iloc[0]:  # pairs within a block are counted on their own
             near &= block[:, None] != block[None, :]
-        return pd.DataFrame({"vec_id": group["vec_id"], "n": near.sum(1)})
+        return pd.DataFrame({"vec_id": group["vec_id"], "n": near @ group["copies"].to_numpy()})
 
-    return rows.select("component", "vec_id", "v", "block", *pair).groupBy("component", "i", "j") \
-        .applyInPandas(count, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("exact"))
+    found = rows.select("small", "bundle", "part_of", "vec_id", "v", "copies", "block", *pair).groupBy("small", "bundle", "i", "j") \
+        .applyInPandas(count, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
+    return vectors.select("vec_id", "part_of", "copies").join(found, "vec_id", "left") \
+        .select(F.col("vec_id").alias("head"), "part_of", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
 
 
 def link_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -160,25 +185,20 @@ def link_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFra
     whole = rows.where(F.col("vec_id").isNotNull() & F.exists("v", lambda x: x != 0)
                        & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
     usual = whole.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    vectors = saved(whole.where(F.size("v") == (usual["n"] if usual else 0)).dropDuplicates(["vec_id"]), "vectors")
-    lists = saved(first_lists(vectors), "lists")
-    total = lists.agg(F.sum("cosine")).first()[0] or 0.0
-    while True:
-        lists = saved(descend(vectors, lists), "lists")
-        before, total = total, lists.agg(F.sum("cosine")).first()[0] or 0.0
-        if audit(vectors, lists, threshold) >= RECALL or total - before < 1e-6 * abs(total) + 1e-9:
-            break
-    links = saved(lists.where(F.col("cosine") >= threshold).select(F.least("u", "w").alias("a"), F.greatest("u", "w").alias("b")).distinct(), "links")
-    groups = saved(connected_components(links, "a", "b"), "groups")
-    each = links.select(F.explode(F.array("a", "b")).alias("vec_id")).groupBy("vec_id").agg(F.count(F.lit(1)).alias("listed"))
-    full = each.where(F.col("listed") >= LIST).join(groups.withColumnRenamed("node", "vec_id"), "vec_id").select("component").distinct()
-    exact = _count_in_components(vectors, groups.join(full, "component"), threshold)
-    found = groups.withColumnRenamed("node", "vec_id").join(each, "vec_id").join(exact, "vec_id", "left")
+    whole = saved(whole.where(F.size("v") == (usual["n"] if usual else 0)).dropDuplicates(["vec_id"])
+                  .withColumns({"same": F.xxhash64("v"), "same2": F.xxhash64(F.lit(1), "v")}), "whole")
+    heads = saved(whole.groupBy("same", "same2").agg(F.min("vec_id").alias("head"), F.count(F.lit(1)).alias("copies")), "heads")
+    vectors = saved(join_side(whole.select("vec_id", "v"), heads.select(F.col("head").alias("vec_id"), "copies"), ["vec_id"], "inner"), "vectors")
+    found = saved(_count_in_components(find_components(vectors, threshold), threshold).where("n > 0"), "found")
+    repeated = heads.where("copies > 1").select("same", "same2", "head")
+    own = join_side(whole.select("vec_id", "same", "same2"), repeated, ["same", "same2"]) \
+        .select("vec_id", F.coalesce("head", "vec_id").alias("head"))
+    each = join_side(own, found, ["head"], "inner").drop("head")
     ids = embeddings.select("vec_id").distinct()
-    return join_side(ids, found, ["vec_id"]).select(
-        "vec_id", F.coalesce("exact", "listed", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-        F.coalesce(F.col("component") == F.col("vec_id"), F.lit(True)).alias("kept"))
+    return join_side(ids, each, ["vec_id"]).select(
+        "vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("part_of", "vec_id").alias("component_id"),
+        F.coalesce(F.col("part_of") == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
 def near_vectors(spark: SparkSession, base: str) -> DataFrame:
