@@ -201,3 +201,9 @@ def test_links_beyond_full_neighbour_lists_are_found(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
     got = near_vectors.link_vectors(table).orderBy("vec_id").collect()
     assert [(x["n_links"], x["component_id"]) for x in got] == linked(rows)
+
+
+def test_mixed_documents_come_in_training_order(spark):
+    docs = table(spark, [f"{i} word text" for i in range(600)]).withColumn("source", F.when(F.col("doc_id") < 300, "a").otherwise("b"))
+    got = [x["source"] for x in mixing.mixed_documents(docs).collect()]
+    assert len(got) == 600 and all(25 < got[i:i + 100].count("a") < 75 for i in range(0, 600, 100))

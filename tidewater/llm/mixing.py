@@ -109,9 +109,13 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", doc_id: str
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mixed rows of ``docs`` with their own columns only."""
+    """The mixed rows of ``docs`` with their own columns only, in training order.
+
+    Each partition, and so each written file, holds a stretch of that order.
+    """
     named = docs.select(F.struct("*").alias("row"), "source", "text", "doc_id")
-    return mix(named).select("row.*")
+    rows = mix(named).select("row", "block", "place")
+    return rows.repartitionByRange("block", "place").sortWithinPartitions("block", "place").select("row.*")
 
 
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:
