@@ -207,3 +207,14 @@ def test_mixed_documents_come_in_training_order(spark):
     docs = table(spark, [f"{i} word text" for i in range(600)]).withColumn("source", F.when(F.col("doc_id") < 300, "a").otherwise("b"))
     got = [x["source"] for x in mixing.mixed_documents(docs).collect()]
     assert len(got) == 600 and all(25 < got[i:i + 100].count("a") < 75 for i in range(0, 600, 100))
+
+
+def test_four_hundred_good_labels_certify_a_cutoff(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(25)) for i in range(400)]
+    docs = table(spark, texts).withColumn("lang", F.lit("en"))
+    cutoffs = quality_rules.fit_cutoffs(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert [tuple(x) for x in cutoffs.collect()] == [("en", 400, 0.1)]
+    loud = docs.withColumn("text", F.when(F.col("doc_id") < 20, F.concat("text", F.lit(" " + "#" * 20))).otherwise(F.col("text")))
+    cutoff = quality_rules.fit_cutoffs(loud, docs.select("doc_id", F.lit(1).alias("quality"))).first()["cutoff"]
+    score = quality_rules.measure(loud).agg(F.max("junk_score")).first()[0]
+    assert score < cutoff <= score + 0.025

@@ -5,10 +5,11 @@ lie in repeated eight-word windows.  Beyond these, each document has a junk scor
 larger of its share of capital letters and four times its share of symbols.
 The cutoff on that score is chosen per stratum (language) from a fixed grid: on labelled
 good documents, an exact binomial test must show that a cutoff wrongly rejects at most
-``MAX_FALSE_REJECTION`` of the stratum.  With a Bonferroni correction over all cutoffs
-and strata, all chosen cutoffs hold together with probability ``1 - ERROR``.  The
-strictest cutoff that passes is used; a stratum with too few labels has none, and only
-the fixed rules apply there.
+``MAX_FALSE_REJECTION`` of the stratum.  Cutoffs are tested in a fixed order, from the loosest
+to the strictest, up to the first that fails; the last one that passed is used.  An error then
+needs the first wrong cutoff to pass, so each test may use the stratum's full level.  With
+a Bonferroni correction over the strata, all chosen cutoffs hold together with probability
+``1 - ERROR``.  A stratum with too few labels has no cutoff, and only the fixed rules apply there.
 
 Everything is built-in column expressions.  Texts stay where they are read; only counts
 per stratum are shuffled.
@@ -106,12 +107,13 @@ def fit_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang", doc_i
     once = known.groupBy("stratum", F.xxhash64("text")).agg(F.first("junk_score").alias("score"))
     lost = [F.count_if(F.col("score") >= c).alias(f"k{i}") for i, c in enumerate(GRID)]
     counts = saved(once.groupBy("stratum").agg(F.count(F.lit(1)).alias("n_good"), *lost), "holdout")
-    level = error / (len(GRID) * max(1, counts.count()))
-    tests = counts.select("stratum", "n_good", F.posexplode(F.array(*[f"k{i}" for i in range(len(GRID))])).alias("i", "k")) \
-        .withColumn("cutoff", F.element_at(F.array(*map(F.lit, GRID)), F.col("i") + 1))
+    level = error / max(1, counts.count())
+    tests = counts.select("stratum", "n_good", F.posexplode(F.array(*[f"k{i}" for i in range(len(GRID))])).alias("i", "k"))
     few = F.col("k") <= F.col("n_good") * alpha
     tests = tests.withColumn("p", F.when(few, binomial_tail(F.col("n_good"), F.col("k"), alpha)).otherwise(1.0))
-    return tests.groupBy("stratum").agg(F.first("n_good").alias("n_good"), F.min(F.when(F.col("p") <= level, F.col("cutoff"))).alias("cutoff"))
+    failed = F.coalesce(F.max(F.when(F.col("p") > level, F.col("i"))), F.lit(-1))  # the loosest cutoff that fails
+    return tests.groupBy("stratum").agg(F.first("n_good").alias("n_good"), failed.alias("failed")) \
+        .select("stratum", "n_good", F.get(F.array(*map(F.lit, GRID)), F.col("failed") + 1).alias("cutoff"))
 
 
 def judge(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang", text: str = "text") -> DataFrame:
