@@ -218,3 +218,14 @@ def test_four_hundred_good_labels_certify_a_cutoff(spark):
     cutoff = quality_rules.fit_cutoffs(loud, docs.select("doc_id", F.lit(1).alias("quality"))).first()["cutoff"]
     score = quality_rules.measure(loud).agg(F.max("junk_score")).first()[0]
     assert score < cutoff <= score + 0.025
+
+
+def test_many_short_secrets_and_two_spellings_of_an_address_stay_apart(spark):
+    # made-up passwords and addresses
+    texts = [f"password={i:06d}" for i in range(0, 1000000, 200)] + ["password=aB3xyz", "password=aB3xyw", "password=größe1"]
+    texts += ["10.0.0.1 and 10.0.0.01"]
+    made = surrogates.without_clashes(table(spark, texts), "k")
+    assert made.longer == 0
+    got = [x[0] for x in table(spark, texts[:-1]).select(made.of(F.col("text"))).collect()]
+    assert len(set(got)) == len(texts) - 1 and all(re.fullmatch(r"password=\d{6}", x) for x in got[:5000])
+    assert re.fullmatch(r"password=[a-f][A-F]\d[g-z]{3}", got[5000]) and "größe" not in got[5002]

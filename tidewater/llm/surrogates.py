@@ -8,12 +8,13 @@ only on the key and the original, so one person or number reads the same everywh
   different numbers stay different by construction;
 * IPv4 addresses go through a permutation of all addresses;
 * e-mail addresses keep the pattern of their local part and get a reserved domain;
-* secrets keep length, case and kinds of characters;
+* secrets keep length, case and kinds of characters (digits, a-f, g-z), each kind permuted; those with
+  letters beyond a-z get longer by a keyed hash;
 * names keep title, gender, capitals and script (Latin, Greek, Cyrillic).
 
-Values without a permutation could clash.  Before texts are rewritten, all distinct
-values of the corpus are checked for two originals with one surrogate; while there are any,
-the surrogates get longer and are checked again.
+Names could clash.  Before texts are rewritten, all distinct values of the corpus are checked
+for two originals with one surrogate; while there are any, the made-up names get longer and are
+checked again.  Spellings of one address, such as 10.0.0.1 and 10.0.0.01, are one original.
 
 Everything is built-in column expressions, and texts are never shuffled.  Null texts stay
 null.  Repeated rows are rewritten alike, and other columns stay.
@@ -96,13 +97,38 @@ class Surrogates:
                                         .when(c.rlike(r"\p{Lu}"), F.upper(pick(i, "abcdefghijklmnoprstuvwz")))
                                         .when(c.rlike(r"\p{L}"), pick(i, "abcdefghijklmnoprstuvwz")).otherwise(c)), "")
 
+    def shifted(self, value: Column) -> Column:
+        """Digits, a-f and g-z through a keyed permutation of all values with the same kinds in the same places."""
+        half = F.floor(F.length(value) / 2).cast("int")
+        start = F.struct(F.lower(F.left(value, half)).alias("a"), F.lower(F.substring(value, half + 1, F.length(value))).alias("b"))
+
+        def moved(part: Column, other: Column, turn: Column) -> Column:
+            def step(c: Column, i: Column) -> Column:
+                by = self._hash(turn, other, i)
+                within = lambda chars: F.substring(F.lit(chars), (F.pmod(F.instr(F.lit(chars), c) - 1 + F.pmod(by, F.lit(len(chars))), F.lit(len(chars))) + 1).cast("int"), F.lit(1))
+                return F.when(c.rlike("[0-9]"), within("0123456789")).when(c.rlike("[a-f]"), within("abcdef")) \
+                    .when(c.rlike("[g-z]"), within("ghijklmnopqrstuvwxyz")).otherwise(c)
+            return F.array_join(F.transform(F.split(part, ""), step), "")
+
+        both = F.aggregate(F.sequence(F.lit(1), F.lit(4)), start, lambda p, i: F.struct(
+            F.when(i % 2 == 0, moved(p["a"], p["b"], i)).otherwise(p["a"]).alias("a"),
+            F.when(i % 2 == 1, moved(p["b"], p["a"], i)).otherwise(p["b"]).alias("b")))
+        new = F.transform(F.array(both), lambda p: F.concat(p["a"], p["b"]))
+        cased = lambda made: F.array_join(F.zip_with(F.split(value, ""), F.split(made, ""), lambda c, n: F.when(c.rlike("[A-Z]"), F.upper(n)).otherwise(n)), "")
+        return F.get(F.transform(new, cased), F.lit(0))
+
+    def token(self, value: Column) -> Column:
+        """Another secret of the same kinds of characters."""
+        return F.when(value.rlike(r"[\p{L}&&[^a-zA-Z]]"), F.concat(self.letters(value), F.lower(F.hex(self._hash(F.lower(value)))))) \
+            .otherwise(self.shifted(value))
+
     def email(self, value: Column) -> Column:
         own = F.lower(F.hex(self._hash(F.lower(value))))
         return F.concat(self.letters(F.lower(F.split_part(value, F.lit("@"), F.lit(1)))), F.lit("@m"), own, F.lit(".example"))
 
     def secret(self, value: Column) -> Column:
         label = F.regexp_extract(value, r"^[^=:]+[=:]\s*[\"']?", 0)
-        return F.concat(label, self.letters(F.substring(value, F.length(label) + 1, F.length(value))))
+        return F.concat(label, self.token(F.substring(value, F.length(label) + 1, F.length(value))))
 
     def name(self, value: Column) -> Column:
         title = F.split_part(value, F.lit(" "), F.lit(1))
@@ -122,7 +148,12 @@ class Surrogates:
     def of(self, value: Column) -> Column:
         return F.when(value.rlike(f"^(?:{EMAIL})$"), self.email(value)).when(value.rlike(f"^(?:{SECRET})$"), self.secret(value)) \
             .when(value.rlike(f"^(?:{IP})$"), self.address(value)).when(value.rlike(f"^(?:{NAME})$"), self.name(value)) \
-            .when(value.rlike(r"^[0-9a-f]*[a-f]"), self.letters(value)).otherwise(self.number(value))
+            .when(value.rlike(r"^[0-9a-f]*[a-f]"), self.token(value)).otherwise(self.number(value))
+
+
+def meant(value: Column) -> Column:
+    """One spelling for all that count as the same original."""
+    return F.when(value.rlike(f"^(?:{IP})$"), F.regexp_replace(value, r"(?<![0-9])0+(?=[0-9])", "")).otherwise(F.lower(value))
 
 
 def found(text: Column) -> Column:
@@ -136,7 +167,7 @@ def without_clashes(docs: DataFrame, key: str, text: str = "text") -> Surrogates
     longer = 0
     while True:
         made = Surrogates(key, longer)
-        pairs = values.select(F.lower("value").alias("value"), F.lower(made.of(F.col("value"))).alias("made")).distinct()
+        pairs = values.select(meant(F.col("value")).alias("value"), F.lower(made.of(F.col("value"))).alias("made")).distinct()
         if pairs.groupBy("made").count().where("count > 1").limit(1).count() == 0:
             return made
         longer += 1
