@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all documents its predecessor
 kept.  :func:`run` writes every stage's result to the shared checkpoint folder as Parquet
 and reads it again for the next one, so a lost executor never costs an earlier stage.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``; the source mix adds ``pass``, which
+tells the repeats of a document apart.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of each text."""
-    return merge_dropout.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return merge_dropout.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), turn="pass").drop("pass")
 
 
 STAGES = [

@@ -229,3 +229,14 @@ def test_many_short_secrets_and_two_spellings_of_an_address_stay_apart(spark):
     got = [x[0] for x in table(spark, texts[:-1]).select(made.of(F.col("text"))).collect()]
     assert len(set(got)) == len(texts) - 1 and all(re.fullmatch(r"password=\d{6}", x) for x in got[:5000])
     assert re.fullmatch(r"password=[a-f][A-F]\d[g-z]{3}", got[5000]) and "größe" not in got[5002]
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_each_occurrence_and_each_pass_has_its_own_dropout(spark):
+    path = f"{TOKENIZERS}/piece_bpe_32k.model"
+    docs = spark.createDataFrame([(1, "international " * 200, p) for p in (1, 2)], "doc_id long, text string, pass long")
+    one, two = (x["token_ids"] for x in merge_dropout.encode(docs, path, turn="pass").orderBy("pass").collect())
+    assert one != two
+    coder = merge_dropout.MergeDropout(path)
+    ids, _ = coder.encode(["international " * 200], [7])
+    assert len(set(ids.tolist())) > 8

@@ -3,13 +3,12 @@
 BPE encoding works off an agenda: the best adjacent pair is merged first.  With dropout,
 a candidate merge is skipped with a small chance, so the same word is split in
 different ways and a model learns its parts.  The chance is decided by a keyed hash of
-seed, variant, word and place, so a run can be repeated exactly, on any number of
-executors.  Documents spread over ``VARIANTS`` variants by their id.  With a rate of 0
-the result equals that of the library.
+seed, document, pass, the word's position in the text and the place in the word, so each
+occurrence of a word is split on its own, and a run can be repeated exactly, on any number of
+executors.  With a rate of 0 the result equals that of the library.
 
 No piece of the vocabulary goes on after a word's end, so words are encoded on their own,
-each one once per variant, and all new ones of a slice of texts at the same time in array
-operations.
+many at the same time in array operations.  Without dropout each different word is encoded once.
 
 Every text decodes to itself.  Characters outside the vocabulary become bytes, also the
 character that stands for a blank inside the vocabulary.  Null texts give null lists and
@@ -23,6 +22,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from tidewater.llm import kernels as k
 
 RATE = 0.1
-VARIANTS = 4
+#: Characters that are merged at the same time.
+PART = 1 << 18
 #: Encoded words that a worker keeps at most; it starts anew beyond, which costs only time.
 KEPT_UNITS = 200_000
 BLANK = "▁"
@@ -70,21 +71,21 @@ class MergeDropout:
         self._forget()
 
     def _forget(self) -> None:
-        self.seen: dict[int, dict[str, int]] = {}
+        self.seen: dict[str, int] = {}
         self.ids, self.cuts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _dropped(self, unit: np.ndarray, place: np.ndarray, piece: np.ndarray) -> np.ndarray:
         h = k.mix(unit + k.mix(place.astype(np.uint64) * np.uint64(65536 * 65536) + piece.astype(np.uint64)))
         return (h >> np.uint64(11)) < np.uint64(int(self.rate * (1 << 53)))
 
-    def split_units(self, units: list[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all units in a row, and where each unit starts in them."""
+    def split_units(self, units: list[str], own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all units in a row, and where each unit starts in them; ``own`` decides each unit's dropout."""
         text = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32)
         length = np.fromiter(map(len, units), np.int64, len(units))
         start = np.cumsum(length) - length
         codes = text.astype(np.uint64)
         key = k.range_hashes_of(codes, start, start + length)
-        key = k.mix(key + variants.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(self.seed))
+        key = k.mix(key + own * np.uint64(0xD6E8FEB86659FD93) + np.uint64(self.seed))
         piece, at, unit = self.chars[text].astype(np.int64), np.arange(len(text)), np.repeat(np.arange(len(units)), length)
         final = np.full(len(text), -2, np.int64)  # a character that a merge swallows stays at -2
 
@@ -131,33 +132,41 @@ class MergeDropout:
             out[where] = self.bytes[np.frombuffer(b"".join(raw), np.uint8)]
         return out, begin[cuts]
 
-    def encode(self, texts: list[str], variants: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str], keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and the texts' offsets in them."""
+        found = [_units(BLANK + t.replace(BLANK, LITERAL).replace(" ", BLANK)) if t else [] for t in texts]
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        ends = np.concatenate([[0], np.cumsum(count)])
+        units = list(chain.from_iterable(found))
+        if self.rate:
+            place = np.arange(len(units)) - np.repeat(ends[:-1], count)
+            own = k.mix(np.repeat(k.mix(np.array(keys, np.int64).view(np.uint64)), count) + place.astype(np.uint64))
+            ids, cuts = self._split_in_parts(units, own)
+            return ids, cuts[ends]
         if len(self.cuts) > KEPT_UNITS:
             self._forget()
-        old = len(self.cuts) - 1
-        units: list[str] = []
-        of_unit: list[int] = []
-        order: list[int] = []
-        ends = [0]
-        for text, variant in zip(texts, variants):
-            known = self.seen.setdefault(variant, {})
-            found = _units(BLANK + text.replace(BLANK, LITERAL).replace(" ", BLANK)) if text else []
-            for u in set(found).difference(known):
-                known[u] = old + len(units)
-                units.append(u)
-                of_unit.append(variant)
-            order.extend(map(known.__getitem__, found))
-            ends.append(len(order))
-        if units:
-            ids, cuts = self.split_units(units, np.array(of_unit))
+        new = list(set(units).difference(self.seen))
+        if new:
+            self.seen.update(zip(new, range(len(self.cuts) - 1, len(self.cuts) - 1 + len(new))))
+            ids, cuts = self._split_in_parts(new, np.zeros(len(new), np.uint64))
             self.cuts = np.concatenate([self.cuts, cuts[1:] + len(self.ids)])
             self.ids = np.concatenate([self.ids, ids])
-        ids, cuts, unit = self.ids, self.cuts, np.array(order, np.int64)
+        ids, cuts, unit = self.ids, self.cuts, np.array([self.seen[u] for u in units], np.int64)
         count = np.diff(cuts)[unit]
         begin = np.concatenate([[0], np.cumsum(count)])
         flat = np.arange(begin[-1]) - np.repeat(begin[:-1] - cuts[:-1][unit], count)
-        return ids[flat], begin[np.array(ends)]
+        return ids[flat], begin[ends]
+
+    def _split_in_parts(self, units: list[str], own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`split_units` for about ``PART`` characters at a time, which bounds its memory."""
+        part = np.cumsum(np.fromiter(map(len, units), np.int64, len(units))) // PART
+        at = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(units)] if units else [0]
+        ids, cuts, total = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+        for a, b in zip(at[:-1], at[1:]):
+            some, ends = self.split_units(units[a:b], own[a:b])
+            ids.append(some), cuts.append(ends[1:] + total)
+            total += len(some)
+        return np.concatenate(ids), np.concatenate(cuts)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.surface.__getitem__, ids)).decode()[1:]
@@ -169,8 +178,12 @@ def coder(path: str, rate: float, seed: int) -> MergeDropout:
     return MergeDropout(path, rate, seed)
 
 
-def encode(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id", rate: float = RATE, seed: int = 0) -> DataFrame:
-    """``docs`` with ``token_ids``, ``n_tokens`` and ``lossless`` (the ids decode to the text)."""
+def encode(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id", rate: float = RATE, seed: int = 0,
+           turn: str | None = None) -> DataFrame:
+    """``docs`` with ``token_ids``, ``n_tokens`` and ``lossless`` (the ids decode to the text).
+
+    ``turn`` names a column that tells repeats of a document apart, so each is split anew.
+    """
     docs = docs.drop("token_ids", "n_tokens", "lossless")
     names, column = docs.columns, docs.columns.index(text)
 
@@ -189,7 +202,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id",
                                                  [*names, "token_ids", "n_tokens", "lossless"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    keyed = docs.withColumn("_variant", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(VARIANTS)))
+    keyed = docs.withColumn("_key", F.xxhash64(F.lit(seed), F.col(key), F.col(turn) if turn else F.lit(0)))
     return keyed.mapInArrow(run, f"{fields}, token_ids array<int>, n_tokens long, lossless boolean")
 
 
