@@ -13,7 +13,7 @@ from decimal import Decimal, InvalidOperation
 
 
 class Real(Decimal):
-    """A number with a fraction or exponent that remembers how it was written."""
+    """A number that remembers how it was written."""
 
     def __new__(cls, text):
         number = super().__new__(cls, text)
@@ -25,7 +25,7 @@ def _no_constant(name):
     raise ValueError(name)
 
 
-_DEC = json.JSONDecoder(parse_float=Real, parse_constant=_no_constant)
+_DEC = json.JSONDecoder(parse_float=Real, parse_int=Real, parse_constant=_no_constant)
 _PLAIN = re.compile(r"^\s*([-+]?[0-9]+)(\.[0-9]*)?\s*$")
 I64 = (-(1 << 63), (1 << 63) - 1)
 I32 = (-(1 << 31), (1 << 31) - 1)
@@ -40,9 +40,7 @@ def _num(v, rng=I64):
         return 0
     if isinstance(v, bool):
         raise Bad("bool")
-    if isinstance(v, int):
-        n = v
-    elif isinstance(v, Decimal):
+    if isinstance(v, Decimal):
         if not v.is_finite():
             raise Bad("inf")
         n = int(v)
@@ -70,8 +68,6 @@ def _text(v):
         return v
     if isinstance(v, bool):
         raise Bad("bool")
-    if isinstance(v, int):
-        return str(v)
     if isinstance(v, Decimal):
         return v.text
     raise Bad("type")

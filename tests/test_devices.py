@@ -75,3 +75,10 @@ def test_enrichment_with_tiny_chunks(spark, tables, monkeypatch):
     assert_same_rows(got, want, ["topic", "partition", "offset", "device_count", "block_count", "last_seen", "late"])
     gaps = devices.device_gap_stats(spark, str(base)).toPandas()
     assert gaps.events.sum() == len(valid)
+
+
+def test_meta_is_kept_as_text(spark, case):
+    base, recs = case
+    want = {(r["topic"], r["partition"], r["offset"]): r["meta"] for r in recs if r["parsed"] is not None}
+    got = devices.parse_device_log(spark, str(base)).select("topic", "partition", "offset", "meta").collect()
+    assert {(r.topic, r.partition, r.offset): r.meta for r in got} == want

@@ -108,8 +108,33 @@ def test_decoding_rules(spark):
         else:
             assert r.parse_error is None, (value, r.parse_error)
             assert (r.id, r["count"]) == want, value
-    meta = parse_device_value(spark.createDataFrame([('{"id":"d","meta":{"a":1,"b":"x"}}',)], "value string"))
-    assert meta.first().meta == {"a": "1", "b": "x"}
+
+
+# made-up payloads whose numbers must keep their text, and repeated names
+TEXTS = [
+    ('{"meta":{"id":12345678901234567891},"id":12345678901234567890}', "12345678901234567890", {"id": "12345678901234567891"}),
+    ('{"id":"d","meta":{"a":1,"b":"x","c":1.50,"d":1e5,"e":-0,"f":"2.50"}}', "d",
+     {"a": "1", "b": "x", "c": "1.50", "d": "1e5", "e": "-0", "f": "2.50"}),
+    (r'{"id": 1.50, "meta": {"q\"": "\\", "w": "a \": 1.5, \\", "z" : [7][0]', None, None),
+    (r'{"id": 1.50, "meta": {"q\"": "\\", "w": "a \": 1.5, \\", "z" : 0.10}} tail "1.0', "1.50", {'q"': "\\", "w": 'a ": 1.5, \\', "z": "0.10"}),
+    ('{"id":1e400,"meta":{"a":1,"a":2.0,"b":3,"a":"4"},"history":{"lastSeenTimestamp":1,"lastSeenTimestamp":7}}', "1e400", {"b": "3", "a": "4"}),
+    ('{"id":"d","count":01.5}', None, None),
+    ('{"id":"d","count":1.}', None, None),
+    ('{"id":"d","meta":"1.5"}', None, None),
+    ('{"id":"d","history":[1.5]}', None, None),
+    ('{"id":"d","meta":{"a":1.5,"b":null}}', None, None),
+]
+
+
+def test_numbers_keep_their_text_and_last_names_win(spark):
+    df = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(TEXTS)], "i int, value string")
+    rows = parse_device_value(df).orderBy("i").collect()
+    for r, (value, dev, meta) in zip(rows, TEXTS):
+        if dev is None:
+            assert r.parse_error is not None, value
+        else:
+            assert (r.parse_error, r.id, r.meta) == (None, dev, meta), value
+    assert rows[4].history_last_seen == 7
 
 
 def test_enriched_message(spark):

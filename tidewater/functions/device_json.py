@@ -18,9 +18,12 @@ follows a data-binding library's coercions rather than strict JSON typing:
   or numbers (numbers as their text).
 * a null or empty value, JSON ``null``, a non-object and malformed JSON fail.
 
-Each top-level field is read as a ``variant`` by ``from_json``, which keeps the
-parser's tolerance of trailing text while exposing every field's JSON type, so the
-rules above are ordinary column expressions evaluated in the JVM.
+A name that occurs twice has its last value, also inside ``history`` and ``meta``.
+
+``from_json`` keeps the parser's tolerance of trailing text and gives each field as a
+``variant`` that exposes its JSON type, so the rules above are ordinary column expressions
+evaluated in the JVM.  A variant keeps a number's value but not how it was written, so values with
+fractions, exponents or very long numbers have their numbers quoted before they are parsed.
 """
 
 from __future__ import annotations
@@ -33,7 +36,8 @@ DEVICE_FIELDS = ("id", "action", "count", "timestamp", "history", "meta")
 #: Fields of the nested history object, in output order.
 HISTORY_FIELDS = ("deviceCountInWindow", "deviceBlockCountInWindow", "lastSeenTimestamp", "windowStartTime")
 
-_VARIANT_SCHEMA = ", ".join(f"`{f}` variant" for f in DEVICE_FIELDS) + ", `_corrupt_record` string"
+_VARIANT_SCHEMA = ("id variant, action variant, count variant, timestamp variant, history struct<"
+                   + ", ".join(f"{h}: variant" for h in HISTORY_FIELDS) + ">, meta map<string, variant>, _corrupt_record string")
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false",
                  "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
@@ -50,14 +54,18 @@ def _scalar_text(v: Column, t: Column) -> Column:
              .when(t.rlike(_NUMERIC_TYPE), v.cast("string")))
 
 
-def _number_text(value: Column, field: str, v: Column) -> Column:
-    """A numeric field as it is written in the JSON ``value``, such as ``1.50`` or ``1e5``.
+#: A number that may be written otherwise than a variant shows it.
+_UNUSUAL_NUMBER = r"[0-9][.eE][-+0-9]|-0|[0-9]{19}"
+#: A whole JSON number; anything else that starts like one stays and is refused by the parser.
+_NUMBER = r"(?<![-+.\w])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?![-+.\w])"
 
-    A nested object may have a field of the same name, so the text must also have the value.
-    """
-    texts = F.regexp_extract_all(value, F.lit(rf'"{field}"\s*:\s*(-?[0-9][-+0-9.eE]*)'), F.lit(1))
-    number = F.try_variant_get(v, "$", "double")
-    return F.coalesce(F.get(F.filter(texts, lambda t: t.try_cast("double") == number), F.lit(0)), v.cast("string"))
+
+def quote_numbers(value: Column) -> Column:
+    """JSON text with every number outside strings put in quotes, as it is written."""
+    # escaped backslashes and quotes step aside as control characters, which JSON text cannot hold
+    plain = F.replace(F.replace(value, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    parts = F.transform(F.split(plain, '"'), lambda p, i: F.when(i % 2 == 0, F.regexp_replace(p, _NUMBER, '"$0"')).otherwise(p))
+    return F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
 
 
 def lenient_long(text: Column) -> Column:
@@ -93,16 +101,16 @@ def parse_device_value(df: DataFrame, value_col: str = "value", keep: list[str]
     """
     keep = list(keep if keep is not None else df.columns)
     c = F.col
-    j = F.from_json(c(value_col), _VARIANT_SCHEMA, _JSON_OPTIONS)
-    s1 = df.select(*keep, c(value_col).alias("_value"), j.alias("_j"))
+    text = F.when(c(value_col).rlike(_UNUSUAL_NUMBER), quote_numbers(c(value_col))).otherwise(c(value_col))
+    s1 = df.select(*keep, c(value_col).alias("_value"), F.from_json(text, _VARIANT_SCHEMA, _JSON_OPTIONS).alias("_j"))
 
     s2 = s1.select(
         *keep, "_value",
         (c("_j").isNull() | c("_j._corrupt_record").isNotNull()).alias("_bad_json"),
         *[c(f"_j.`{f}`").alias(f"_v_{f}") for f in DEVICE_FIELDS],
-        *[F.try_variant_get(c("_j.`history`"), f"$.{h}", "variant").alias(f"_h_{h}") for h in HISTORY_FIELDS],
+        *[c(f"_j.history.`{h}`").alias(f"_h_{h}") for h in HISTORY_FIELDS],
     )
-    variants = [f"_v_{f}" for f in DEVICE_FIELDS] + [f"_h_{h}" for h in HISTORY_FIELDS]
+    variants = [f"_v_{f}" for f in DEVICE_FIELDS if f not in ("history", "meta")] + [f"_h_{h}" for h in HISTORY_FIELDS]
     s3 = s2.select("*", *[F.schema_of_variant(c(v)).alias(f"_t{v}") for v in variants])
     s4 = s3.select("*", *[_scalar_text(c(src), c(f"_t{src}")).alias(f"_s{src}") for _, src, _ in _NUMBERS])
 
@@ -122,42 +130,42 @@ def parse_device_value(df: DataFrame, value_col: str = "value", keep: list[str]
     def failed(src: str) -> Column:
         return ~absent(src) & c(f"_n{src}").isNull()
 
-    t_id, t_action, t_hist, t_meta = c("_t_v_id"), c("_t_v_action"), c("_t_v_history"), c("_t_v_meta")
+    t_id, t_action = c("_t_v_id"), c("_t_v_action")
     id_ok = absent("_v_id") | (t_id == "STRING") | t_id.rlike(_NUMERIC_TYPE)
     action_ok = absent("_v_action") | (t_action == "STRING") | t_action.rlike(_NUMERIC_TYPE) \
         | (t_action == "BOOLEAN")
-    hist_absent = absent("_v_history")
-    hist_bad = ~hist_absent & (~t_hist.startswith("OBJECT")
-                               | failed("_h_deviceCountInWindow") | failed("_h_deviceBlockCountInWindow")
-                               | failed("_h_lastSeenTimestamp") | failed("_h_windowStartTime"))
-    meta_absent = absent("_v_meta")
-    meta_map = F.try_variant_get(c("_v_meta"), "$", "map<string,variant>")
-    s6 = s5.select("*", meta_map.alias("_meta_map"))
-    meta_entry_bad = F.exists(
-        F.map_values(c("_meta_map")),
+    hist_absent = c("_v_history").isNull()
+    hist_bad = (failed("_h_deviceCountInWindow") | failed("_h_deviceBlockCountInWindow")
+                | failed("_h_lastSeenTimestamp") | failed("_h_windowStartTime"))
+    # the parser keeps every occurrence of a name; the last one counts
+    names = F.map_keys("_v_meta")
+    last = F.filter(F.map_entries("_v_meta"), lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    meta = F.when(F.size(names) == F.size(F.array_distinct(names)), c("_v_meta")).otherwise(F.map_from_entries(last))
+    s6 = s5.select("*", meta.alias("_meta"))
+    meta_bad = F.exists(
+        F.map_values("_meta"),
         lambda e: e.isNull() | ~((F.schema_of_variant(e) == "STRING") | F.schema_of_variant(e).rlike(_NUMERIC_TYPE)))
-    meta_bad = ~meta_absent & (~t_meta.startswith("OBJECT") | meta_entry_bad)
     meta_str = F.transform_values(
-        c("_meta_map"), lambda k, e: F.when(F.schema_of_variant(e) == "STRING", F.variant_get(e, "$", "string"))
+        "_meta", lambda k, e: F.when(F.schema_of_variant(e) == "STRING", F.variant_get(e, "$", "string"))
         .otherwise(e.cast("string")))
 
     reason = (
         F.when(c("_value").isNull(), F.lit("null value"))
         .when(F.trim(c("_value")) == "", F.lit("empty value"))
-        .when(c("_bad_json"), F.lit("not a single JSON object"))
+        .when(c("_bad_json"), F.lit("not a single JSON object, or history or meta is none"))
         .when(~id_ok, F.lit("id is neither a string nor a number"))
         .when(~action_ok, F.lit("action is not a scalar"))
         .when(failed("_v_count"), F.lit("count is not a 64-bit number"))
         .when(failed("_v_timestamp"), F.lit("timestamp is not a 64-bit number"))
-        .when(hist_bad, F.lit("history is not an object of numbers in range"))
-        .when(meta_bad, F.lit("meta is not an object of strings or numbers"))
+        .when(hist_bad, F.lit("history holds more than numbers in range"))
+        .when(meta_bad, F.lit("meta holds more than strings and numbers"))
     )
     nums = {out: value(src, bits) for out, src, bits in _NUMBERS}
     hist_cols = ["history_device_count", "history_block_count", "history_last_seen", "history_window_start"]
     decoded = F.struct(
         F.when(absent("_v_id"), F.lit(None).cast("string"))
          .when(t_id == "STRING", F.variant_get(c("_v_id"), "$", "string"))
-         .otherwise(_number_text(c("_value"), "id", c("_v_id"))).alias("id"),
+         .otherwise(c("_v_id").cast("string")).alias("id"),
         F.when(absent("_v_action"), F.lit(None).cast("string"))
          .when(t_action == "STRING", F.variant_get(c("_v_action"), "$", "string"))
          .otherwise(c("_v_action").cast("string")).alias("action"),
@@ -165,7 +173,7 @@ def parse_device_value(df: DataFrame, value_col: str = "value", keep: list[str]
         nums["payload_timestamp"].alias("payload_timestamp"),
         *[F.when(hist_absent, F.lit(None)).otherwise(nums[h]).cast("int" if "count" in h else "bigint").alias(h)
           for h in hist_cols],
-        F.when(meta_absent, F.lit(None)).otherwise(meta_str).cast("map<string,string>").alias("meta"),
+        meta_str.cast("map<string,string>").alias("meta"),
         (~hist_absent).alias("history_present"),
         reason.alias("parse_error"),
     )
