@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import random
 import tempfile
+import time
+
+import pytest
 
 from tests.compare import assert_same_rows
 from tests.fixtures import envelope, trace_rows
 from tidewater.operators import devices as D
 from tidewater.operators import words as W
+from tidewater.sources.sinks import read_batches
 from tidewater.streaming import enrich as E
+from tidewater.streaming import ordered
 from tidewater.streaming import pipelines as P
 
 
@@ -42,6 +49,64 @@ def test_enrichment_stream_survives_restart(spark):
                                  "device_count", "block_count", "last_seen", "late"])
 
 
+def _events(n, parts=2):
+    """Made-up events with repeated devices, late times and records that cannot be enriched."""
+    r = random.Random(7)
+    rows = []
+    for offset in range(n):
+        for part in range(parts):
+            value = json.dumps({"id": f"d{r.randrange(6)}", "history": {"lastSeenTimestamp": r.randrange(9)}})
+            value = r.choice([value] * 12 + [None, "{}", "broken"])
+            rows.append((r.choice(["A", "B", None] if offset % 9 == 0 else ["A", "B"]), value, "device-log", part, offset * 3,
+                         offset * 4000 + r.choice([0, 0, 0, -200000])))
+    return rows
+
+
+def _assert_published(spark, root, rows):
+    raw = envelope(spark, rows)
+    want = D.enriched_columns(D.enrich_history(D.valid_events(raw))).toPandas()
+    got = E.read_enriched(spark, f"{root}/out").toPandas()
+    assert_same_rows(got, want, E.ENRICHED)
+    message = json.loads(got.message[0])
+    assert (message["id"], message["timestamp"]) == (got.id[0], got.timestamp[0])
+    bad = D.quarantine_reason(D.decoded_records(raw)).where("reason is not null").select(*E.QUARANTINED).toPandas()
+    assert_same_rows(read_batches(spark, f"{root}/quarantine").toPandas(), bad, E.QUARANTINED)
+
+
+def test_rows_present_at_the_start_may_lie_in_any_files(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "CHUNK", 64)
+    monkeypatch.setattr(ordered, "ROWS_IN_MEMORY", 50)
+    rows = _events(200)
+    root = tempfile.mkdtemp(prefix="any-files-")
+    shuffled = random.Random(1).sample(rows, len(rows))
+    for i in range(4):
+        _write(envelope(spark, shuffled[i::4] + shuffled[:9]), f"{root}/in", f"f{i}")
+    run = lambda: E.run_enrichment(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", options={"maxFilesPerTrigger": "1"},
+                                   quarantine=f"{root}/quarantine")
+    query = run()[0]
+    while query.isActive and not query.recentProgress:
+        time.sleep(0.05)
+    query.stop()  # somewhere among the rows of the start
+    _run(run())
+    _assert_published(spark, root, rows)
+
+    later = [(k, v, t, p, o + 600, ms + 800000) for k, v, t, p, o, ms in rows[:60]]
+    _write(envelope(spark, later[:30] + rows[:5]), f"{root}/in", "f5")
+    _run(run())
+    _write(envelope(spark, later[30:] + later[:5]), f"{root}/in", "f6")
+    _run(run())
+    _assert_published(spark, root, rows + later)
+
+    state = E.enrichment_state(spark, f"{root}/ckpt").toPandas()
+    events = D.valid_events(envelope(spark, rows + later))
+    assert_same_rows(state, D.state_after(events).toPandas(), ["store", "topic", "partition", "entry", "value"])
+
+    _write(envelope(spark, [("A", '{"id":"d1"}', "device-log", 1, 601, 0)]), f"{root}/in", "f7")
+    query = run()[0]
+    with pytest.raises(Exception, match="partition 1: offset 601 arrived after"):
+        query.awaitTermination()
+
+
 def test_word_totals_stream_counts_once_after_restart(spark):
     lines = [(None, "a b a", "t", 0, 0, 0), (None, "b c", "t", 0, 1, 10), (None, None, "t", 0, 2, 20),
              (None, "", "t", 1, 0, 30), (None, "c c", "t", 1, 1, 40)]

@@ -16,7 +16,7 @@ Counts exclude the event itself, and each source partition has its own history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.device_json import parse_device_value
@@ -77,6 +77,25 @@ def enrich_history(events: DataFrame, size_ms: int = MINUTE_MS, late_mode: str =
     )
 
 
+def state_after(events: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
+    """What the enrichment holds after ``events``: ``store, topic, partition, entry, value``.
+
+    ``last_seen`` has the time of each device's last record, ``device_count`` and ``block_count``
+    the on-time records of each partition's newest minute.
+    """
+    part = ["topic", "partition"]
+    d = with_lateness(with_event_time(events, size_ms), size_ms)
+    last = d.groupBy(*part, "id").agg(F.max_by("ts", "offset").alias("value")) \
+        .select(F.lit("last_seen").alias("store"), *part, F.col("id").alias("entry"), "value")
+    newest = d.groupBy(*part).agg(F.max("window_start").alias("_W"))
+    on_time = d.where(~F.col("late")).join(newest, part).where(F.col("window_start") == F.col("_W"))
+    dev = on_time.groupBy(*part, "id").agg(F.count(F.lit(1)).alias("value")) \
+        .select(F.lit("device_count").alias("store"), *part, F.col("id").alias("entry"), "value")
+    blk = on_time.groupBy(*part, "key").agg(F.count(F.lit(1)).alias("value")) \
+        .select(F.lit("block_count").alias("store"), *part, F.col("key").alias("entry"), "value")
+    return last.unionByName(dev).unionByName(blk)
+
+
 def enriched_columns(df: DataFrame, with_action: bool = True) -> DataFrame:
     """The published columns of an enriched event."""
     cols = ["key", "topic", "partition", "offset", "id"]
@@ -86,14 +105,14 @@ def enriched_columns(df: DataFrame, with_action: bool = True) -> DataFrame:
                      "device_count", "block_count", "last_seen", "late")
 
 
-def encode_enriched(df: DataFrame) -> DataFrame:
-    """Enriched events as keyed JSON messages; null fields are written as null.
+def enriched_message(time: str = "ts") -> Column:
+    """An enriched event as a JSON message; null fields are written as null.
 
     ``meta`` is replaced by the source position as strings.
     """
     payload = F.struct(
         F.col("id").alias("id"), F.col("action").alias("action"), F.col("count").alias("count"),
-        F.col("ts").alias("timestamp"),
+        F.col(time).alias("timestamp"),
         F.struct(F.col("device_count").alias("deviceCountInWindow"),
                  F.col("block_count").alias("deviceBlockCountInWindow"),
                  F.col("last_seen").alias("lastSeenTimestamp"),
@@ -102,8 +121,12 @@ def encode_enriched(df: DataFrame) -> DataFrame:
                      F.lit("partition"), F.col("partition").cast("string"),
                      F.lit("offset"), F.col("offset").cast("string")).alias("meta"),
     )
-    return df.select("key", F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"),
-                     "topic", "partition", "offset")
+    return F.to_json(payload, {"ignoreNullFields": "false"})
+
+
+def encode_enriched(df: DataFrame) -> DataFrame:
+    """Enriched events as keyed JSON messages."""
+    return df.select("key", enriched_message().alias("value"), "topic", "partition", "offset")
 
 
 def encode_forwarded(df: DataFrame) -> DataFrame:

@@ -117,16 +117,7 @@ def approx_lateness_quantiles(spark: SparkSession, base: str, accuracy: int = 10
 
 def query_enrichment_state(spark: SparkSession, base: str) -> DataFrame:
     """The enrichment's state after the whole log: last-seen per device, newest-minute counters."""
-    d = with_lateness(_timed(D.valid_events(_log(spark, base))))
-    last = d.groupBy(*PART, "id").agg(F.max_by("ts", "offset").alias("value")) \
-        .select(F.lit("last_seen").alias("store"), *PART, F.col("id").alias("entry"), "value")
-    newest = d.groupBy(*PART).agg(F.max("window_start").alias("_W"))
-    on_time = d.where(~F.col("late")).join(newest, PART).where(F.col("window_start") == F.col("_W"))
-    dev = on_time.groupBy(*PART, "id").agg(F.count(F.lit(1)).alias("value")) \
-        .select(F.lit("device_count").alias("store"), *PART, F.col("id").alias("entry"), "value")
-    blk = on_time.groupBy(*PART, "key").agg(F.count(F.lit(1)).alias("value")) \
-        .select(F.lit("block_count").alias("store"), *PART, F.col("key").alias("entry"), "value")
-    return last.unionByName(dev).unionByName(blk)
+    return D.state_after(D.valid_events(_log(spark, base)))
 
 
 def latest_device_snapshot(spark: SparkSession, base: str) -> DataFrame:

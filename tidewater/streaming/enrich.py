@@ -1,22 +1,20 @@
 """Continuous device-history enrichment with state carried across micro-batches.
 
-The state of the enrichment is per source partition: the newest minute seen, the
-device and block counters of that minute, and the last-seen time of every device.
-The stream is therefore grouped by ``(topic, partition)`` and handled by a
-``transformWithStateInPandas`` processor.  Within a micro-batch the group's rows are
-sorted by offset and enriched with vectorized pandas; state is read and written once
-per distinct device or block, not once per row.
-
-Each source partition must deliver its offsets in order across micro-batches, as a
-topic does.  Offsets at or below the last one processed are skipped, so a copy read
-again after a restart is not emitted twice.  The output goes to an idempotent sink
-(one folder per batch id) and, checkpointed with the state, survives restarts.
+The state of the enrichment is per source partition: the newest minute seen, the device and
+block counters of that minute, and the last-seen time of every device.  The stream is
+therefore grouped by ``(topic, partition)``; :class:`~tidewater.streaming.ordered.OrderedPartition`
+hands over the records in offset order, however files and micro-batches hold those that were present
+at the first start.  Each released chunk is enriched with vectorized pandas, and state is read and
+written once per distinct device or block of a micro-batch, not once per row.
+
+Records that cannot be enriched pass through the same step, so that copies of them are
+dropped as well, and go to a quarantine table.  The sinks are idempotent (one folder per batch
+id), so with the checkpointed state a stop and restart neither loses nor repeats output.
 """
 
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,179 +22,154 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessorHandle
 
 from tidewater.functions.device_json import parse_device_value
 from tidewater.functions.time import MINUTE_MS
 from tidewater.operators import devices as D
 from tidewater.session import use_rocksdb_state
-from tidewater.sources.envelope import read_records_stream
+from tidewater.sources.envelope import read_records, read_records_stream
 from tidewater.sources.sinks import read_batches, write_batch
+from tidewater.streaming.ordered import OrderedPartition, in_order
 
 # Python workers run this module's pandas callables without importing the package
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-INPUT_COLUMNS = ["key", "topic", "partition", "offset", "ts", "id", "action", "count", "history_last_seen"]
+ENRICHED = ["key", "topic", "partition", "offset", "id", "action", "count", "timestamp", "window_start",
+            "device_count", "block_count", "last_seen", "late"]
+QUARANTINED = ["key", "topic", "partition", "offset", "value", "reason"]
 OUTPUT_SCHEMA = ("key string, topic string, partition int, offset bigint, id string, action string, count bigint, "
                  "timestamp bigint, window_start bigint, device_count int, block_count int, last_seen bigint, "
-                 "late boolean")
+                 "late boolean, value string, reason string")
+
+
+#: Stands for an entry that the state does not have.
+ABSENT = -1 << 62
+
+
+class _Entries:
+    """A map state of one number per text, read and written once per micro-batch."""
 
+    def __init__(self, state):
+        self.state, self.held, self.changed = state, {}, set()
 
-#: Offsets whose arrival is kept in one state entry.
-SEEN_CHUNK = 8192
+    def get(self, names: pd.Series) -> np.ndarray:
+        """The entry of each name, or :data:`ABSENT`."""
+        for name in names.unique():
+            if name not in self.held:
+                found = self.state.getValue((name,))
+                self.held[name] = ABSENT if found is None else int(found[0])
+        return np.fromiter((self.held[name] for name in names), np.int64, len(names))
 
+    def put(self, entries: pd.Series) -> None:
+        self.held.update(entries.items())
+        self.changed.update(entries.index)
 
-class PartitionHistory(StatefulProcessor):
+    def clear(self) -> None:
+        self.state.clear()
+        self.held, self.changed = {}, set()
+
+    def write(self) -> None:
+        for name in self.changed:
+            self.state.updateValue((name,), (int(self.held[name]),))
+
+
+class PartitionHistory(OrderedPartition):
     """Enrichment state of one source partition."""
 
     def __init__(self, size_ms: int = MINUTE_MS):
         self.size = size_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "chunk bigint", "bits binary")
-        self.progress = handle.getValueState("progress", "newest_window bigint, last_offset bigint")
-        self.devices = handle.getMapState("device_counts", "id string", "n int")
-        self.blocks = handle.getMapState("block_counts", "key string", "n int")
+        super().init(handle)
+        self.newest = handle.getValueState("newest", "window_start bigint")
+        self.counters = {"id": handle.getMapState("device_counts", "id string", "n int"),
+                         "key": handle.getMapState("block_counts", "key string", "n int")}
         self.last_seen = handle.getMapState("last_seen", "id string", "ts bigint")
 
-    def _counts(self, rows: pd.DataFrame, col: str, store, newest0) -> np.ndarray:
-        # on-time rows of the newest stored minute continue the stored counters
-        base = np.zeros(len(rows), dtype="int64")
-        if newest0 is not None:
-            cont = (rows["window_start"] == newest0).to_numpy()
-            if cont.any():
-                stored = {}
-                for k in pd.unique(rows.loc[cont, col]):
-                    v = store.getValue((k,))
-                    stored[k] = 0 if v is None else int(v[0])
-                base[cont] = rows.loc[cont, col].map(stored).to_numpy()
-        return base + rows.groupby([col, "window_start"]).cumcount().to_numpy()
-
-    def _unseen(self, pdf: pd.DataFrame) -> pd.DataFrame:
-        """Rows whose offset did not come before; one bit per message is kept."""
-        new = np.ones(len(pdf), dtype=bool)
-        offsets = pdf["offset"].to_numpy()
-        for chunk in np.unique(offsets // SEEN_CHUNK):
-            here = np.flatnonzero(offsets // SEEN_CHUNK == chunk)
-            stored = self.seen.getValue((int(chunk),))
-            bits = np.zeros(SEEN_CHUNK, bool) if stored is None else np.unpackbits(np.frombuffer(stored[0], np.uint8)).astype(bool)
-            new[here] = ~bits[offsets[here] % SEEN_CHUNK]
-            bits[offsets[here] % SEEN_CHUNK] = True
-            self.seen.updateValue((int(chunk),), (np.packbits(bits).tobytes(),))
-        return pdf[new]
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        state = self.progress.get() if self.progress.exists() else None
-        newest0 = None if state is None else int(state[0])
-        last_off = None if state is None else int(state[1])
-        pdf = self._unseen(pdf.drop_duplicates("offset").sort_values("offset", kind="stable"))
-        if last_off is not None and len(pdf) and pdf["offset"].iloc[0] < last_off:
-            raise RuntimeError(f"{key}: offset {pdf['offset'].iloc[0]} arrived after offset {last_off}; "
-                               "the history needs each partition in order")
-        if pdf.empty:
-            return
-        pdf = pdf.reset_index(drop=True)
-        ts = pdf["ts"].astype("int64")
-        w = ts - ts % self.size
-        pdf["window_start"] = w
-        prev = w.cummax().shift(1)
-        if newest0 is not None:
-            prev = prev.fillna(newest0).clip(lower=newest0)
-        late = (w < prev).fillna(False).astype(bool).to_numpy()
-        pdf["late"] = late
-
-        on = pdf[~late]
-        dev = np.zeros(len(pdf), dtype="int64")
-        blk = np.zeros(len(pdf), dtype="int64")
-        if len(on):
-            dev[~late] = self._counts(on, "id", self.devices, newest0)
-            blk[~late] = self._counts(on, "key", self.blocks, newest0)
-        pdf["device_count"] = dev.astype("int32")
-        pdf["block_count"] = blk.astype("int32")
-
-        prev_ts = pdf.groupby("id")["ts"].shift(1)
-        firsts = prev_ts.isna()
-        if firsts.any():
-            seen = {}
-            for i in pd.unique(pdf.loc[firsts, "id"]):
-                v = self.last_seen.getValue((i,))
-                seen[i] = None if v is None else int(v[0])
-            from_state = pdf.loc[firsts, "id"].map(seen)
-            prev_ts = prev_ts.copy()
-            prev_ts[firsts] = from_state
-        incoming = pdf["history_last_seen"]
-        pdf["last_seen"] = prev_ts.fillna(incoming).fillna(0).astype("int64")
-
-        # state after the batch
-        newest = int(w.max()) if newest0 is None else max(newest0, int(w.max()))
-        if newest0 is not None and newest != newest0:
-            self.devices.clear()
-            self.blocks.clear()
-        top = pdf[(~late) & (pdf["window_start"] == newest)]
-        for col, store, counts in (("id", self.devices, "device_count"), ("key", self.blocks, "block_count")):
-            for k, n in top.groupby(col)[counts].max().items():
-                store.updateValue((k,), (int(n) + 1,))
-        for i, t in pdf.groupby("id")["ts"].last().items():
-            self.last_seen.updateValue((i,), (int(t),))
-        self.progress.update((newest, int(pdf["offset"].max())))
-
-        out = pdf.rename(columns={"ts": "timestamp"})
-        yield out[["key", "topic", "partition", "offset", "id", "action", "count", "timestamp", "window_start",
-                   "device_count", "block_count", "last_seen", "late"]]
-
-    def close(self) -> None:
-        pass
-
-
-def valid_event_stream(raw: DataFrame) -> DataFrame:
-    """Decoded events with id and key, reduced to the columns the processor reads."""
+    def begin(self) -> None:
+        self.window = self.newest.get()[0] if self.newest.exists() else None
+        self.counts = {column: _Entries(state) for column, state in self.counters.items()}
+        self.seen_times = _Entries(self.last_seen)
+
+    def end(self) -> None:
+        if self.window is not None:
+            self.newest.update((self.window,))
+        for entries in (*self.counts.values(), self.seen_times):
+            entries.write()
+
+    def process(self, rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        rows = rows.rename(columns={"ts": "timestamp"})
+        rows = rows.assign(window_start=rows["timestamp"] - rows["timestamp"] % self.size, device_count=0, block_count=0,
+                           last_seen=rows["history_last_seen"], late=False)
+        bad = rows["reason"].notna()
+        yield rows.loc[bad, [*ENRICHED, "value", "reason"]]
+        if not bad.all():
+            yield self._enriched(rows[~bad].copy())[[*ENRICHED, "value", "reason"]]
+
+    def _enriched(self, rows: pd.DataFrame) -> pd.DataFrame:
+        first = rows["window_start"].iloc[0] if self.window is None else self.window
+        before = rows["window_start"].cummax().shift(1, fill_value=first).clip(lower=first)
+        rows["late"] = rows["window_start"] < before
+        on_time = rows[~rows["late"]]
+        for column, out in (("id", "device_count"), ("key", "block_count")):
+            count = on_time.groupby([column, "window_start"]).cumcount()
+            # the newest minute goes on from the counters of earlier chunks
+            goes_on = on_time["window_start"] == self.window
+            count[goes_on] += np.maximum(self.counts[column].get(on_time.loc[goes_on, column]), 0)
+            rows.loc[on_time.index, out] = count
+
+        earlier = rows.groupby("id")["timestamp"].shift(1, fill_value=ABSENT)
+        firsts = earlier == ABSENT
+        known = pd.Series(self.seen_times.get(rows.loc[firsts, "id"]), rows.index[firsts], dtype="int64")
+        earlier[firsts] = known.where(known != ABSENT, rows.loc[firsts, "last_seen"])
+        rows["last_seen"] = earlier
+
+        newest = max(first, int(rows["window_start"].max()))
+        if newest != self.window:
+            for entries in self.counts.values():
+                entries.clear()
+            self.window = newest
+        top = rows[~rows["late"] & (rows["window_start"] == newest)]
+        self.counts["id"].put(top.groupby("id")["device_count"].max() + 1)
+        self.counts["key"].put(top.groupby("key")["block_count"].max() + 1)
+        self.seen_times.put(rows.groupby("id")["timestamp"].last())
+        return rows
+
+
+def enrich_stream(raw: DataFrame, present: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
+    """The enriched stream of a streaming envelope DataFrame, with a ``reason`` for records it cannot enrich.
+
+    ``present`` holds the records that are there when the stream first starts, as a batch DataFrame.
+    """
     d = D.quarantine_reason(parse_device_value(raw))
-    return d.where(F.col("reason").isNull()).select(
-        "key", "topic", "partition", "offset", F.unix_millis("timestamp").alias("ts"), "id", "action", "count",
-        "history_last_seen")
-
+    rows = d.select("key", "topic", "partition", "offset", F.unix_millis("timestamp").alias("ts"), "id", "action",
+                    F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("history_last_seen", F.lit(0)).alias("history_last_seen"),
+                    F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason")
+    return in_order(rows, present, PartitionHistory(size_ms), OUTPUT_SCHEMA)
 
-def enrich_stream(raw: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
-    """The enriched stream of a streaming envelope DataFrame."""
-    return valid_event_stream(raw).groupBy("topic", "partition").transformWithStateInPandas(
-        statefulProcessor=PartitionHistory(size_ms), outputStructType=OUTPUT_SCHEMA,
-        outputMode="Append", timeMode="None")
 
-
-def _publish(output: str, latest: str | None):
+def _publish(output: str, latest: str | None, quarantine: str | None):
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # several writes read the batch; the stateful step must run once
         try:
-            publish(batch, batch_id)
+            good = batch.where(F.col("reason").isNull()).select(*ENRICHED)
+            write_batch(good.withColumn("message", D.enriched_message("timestamp")), output, batch_id)
+            if latest:
+                newest = good.groupBy("topic", "partition", "key").agg(
+                    F.max_by(F.struct(*[c for c in ENRICHED if c not in ("topic", "partition", "key")]), F.col("offset")).alias("_r"))
+                write_batch(newest.select("topic", "partition", "key", "_r.*"), latest, batch_id)
+            if quarantine:
+                write_batch(batch.where(F.col("reason").isNotNull()).select(*QUARANTINED), quarantine, batch_id)
         finally:
             batch.unpersist()
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # published rows carry the keyed JSON message next to the typed columns
-        withjson = batch.withColumn("ts", F.col("timestamp"))
-        msg = D.encode_enriched(withjson).select("topic", "partition", "offset", F.col("value").alias("message"))
-        write_batch(batch.join(msg, ["topic", "partition", "offset"]), output, batch_id)
-        if latest:
-            newest = batch.groupBy("topic", "partition", "key").agg(
-                F.max_by(F.struct(*[c for c in batch.columns if c not in ("topic", "partition", "key")]),
-                         F.col("offset")).alias("_r")).select("topic", "partition", "key", "_r.*")
-            write_batch(newest, latest, batch_id)
-    return run
-
-
-def _quarantine(output: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        q = D.quarantine_reason(parse_device_value(batch)).where(F.col("reason").isNotNull()) \
-            .dropDuplicates(["topic", "partition", "offset"])
-        write_batch(q.select("key", "topic", "partition", "offset", "value", "reason"), output, batch_id)
     return run
 
 
 def run_enrichment(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
                    options: dict | None = None, latest: str | None = None, quarantine: str | None = None,
                    available_now: bool = True):
-    """Start the enrichment (and its quarantine) on ``source``; returns the started queries.
+    """Start the enrichment of ``source``; returns the started queries.
 
     ``output`` receives the enriched rows and their JSON messages, ``latest`` (optional)
     the newest enriched row per record key of each batch, ``quarantine`` (optional) the
@@ -206,15 +179,28 @@ def run_enrichment(spark: SparkSession, source: str, output: str, checkpoint: st
     use_rocksdb_state(spark)
     raw = read_records_stream(spark, source, fmt, options)
     trig = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    queries = [enrich_stream(raw).writeStream.foreachBatch(_publish(output, latest))
-               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/enrich").trigger(**trig).start()]
-    if quarantine:
-        queries.append(raw.writeStream.foreachBatch(_quarantine(quarantine))
-                       .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine").trigger(**trig).start())
-    return queries
+    # a topic delivers its partitions in order, so nothing has to be awaited
+    present = read_records(spark, source, fmt) if fmt != "kafka" else spark.createDataFrame([], raw.schema)
+    return [enrich_stream(raw, present).writeStream.foreachBatch(_publish(output, latest, quarantine))
+            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/enrich").trigger(**trig).start()]
 
 
 def read_enriched(spark: SparkSession, output: str) -> DataFrame | None:
     """The published enriched rows (typed columns and ``message``)."""
     b = read_batches(spark, output)
     return None if b is None else b.drop("batch_id")
+
+
+def enrichment_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What a running or stopped enrichment holds: ``store, topic, partition, entry, value``.
+
+    ``last_seen`` has the time of each device's newest record, ``device_count`` and
+    ``block_count`` the counters of each partition's newest minute.
+    """
+    parts = []
+    for store, variable in (("last_seen", "last_seen"), ("device_count", "device_counts"), ("block_count", "block_counts")):
+        entries = spark.read.format("statestore").option("stateVarName", variable).load(f"{checkpoint.rstrip('/')}/enrich")
+        name, value = (entries.schema[c].dataType.names[0] for c in ("user_map_key", "user_map_value"))
+        parts.append(entries.select(F.lit(store).alias("store"), "key.topic", "key.partition", F.col(f"user_map_key.{name}").alias("entry"),
+                                    F.col(f"user_map_value.{value}").cast("bigint").alias("value")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
