@@ -265,16 +265,6 @@ def device_log_quality_report(spark: SparkSession, base: str) -> DataFrame:
                                       ("records", "null_values", "unparsed", "null_ids", "null_keys", "retried")])
 
 
-def device_log_tap_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Per partition: records passed, valid events, newest offset and time."""
-    dec = D.quarantine_reason(D.decoded_records(_log(spark, base), layout=False))
-    return dec.groupBy(*PART).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
-        F.max("offset").alias("max_offset"),
-        F.max(F.unix_millis("timestamp")).alias("max_timestamp"))
-
-
 # ------------------------------------------------------------------ anomalies
 
 def device_activity_anomalies(spark: SparkSession, base: str, z: float = 3.0, min_events: int = 3,
