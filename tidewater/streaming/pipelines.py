@@ -7,18 +7,21 @@ stop and restart neither loses nor repeats output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import token_rows
-from tidewater.functions.time import MINUTE_MS, default_grace
+from tidewater.functions.time import DAY_MS, MINUTE_MS, default_grace
 from tidewater.functions.device_json import parse_device_value
 from tidewater.operators import devices as D
 from tidewater.session import use_rocksdb_state
-from tidewater.sources.envelope import read_records_stream
+from tidewater.sources.envelope import read_records, read_records_stream
 from tidewater.sources.sinks import read_batches, read_upserted, write_batch
+from tidewater.streaming.ordered import within_grace
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
+#: How far the clock of one source partition may trail the newest time of all.
+LAG_MS = DAY_MS
 
 
 def _trigger(available_now: bool) -> dict:
@@ -39,6 +42,18 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool,
     return w.trigger(**_trigger(available_now)).start()
 
 
+def _present(raw: DataFrame, source: str, fmt: str) -> DataFrame:
+    """The records of a source at the start; a topic delivers in order, so none have to be awaited."""
+    spark = raw.sparkSession
+    return read_records(spark, source, fmt) if fmt != "kafka" else spark.createDataFrame([], raw.schema)
+
+
+def _on_time(rows: DataFrame, present: DataFrame, counts: Column, keep: dict[str, str], size_ms: int, grace_ms: int) -> DataFrame:
+    """Records within their grace period, with a watermark that lets Spark forget closed windows."""
+    kept = within_grace(rows, present, counts, keep, size_ms, grace_ms)
+    return kept.withColumn("timestamp", F.timestamp_millis("ts")).withWatermark("timestamp", f"{grace_ms + LAG_MS} milliseconds")
+
+
 # ------------------------------------------------------------------ word counts
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
@@ -64,14 +79,13 @@ def run_windowed_word_count(spark: SparkSession, source: str, output: str, check
                             options: dict | None = None, available_now: bool = True):
     """Windowed word counts upserted by (word, window) into ``output``.
 
-    The watermark trails the newest record time by the grace period; windows behind it
-    are closed and their state evicted, so late records past the grace are dropped.
-    Spark's watermark is global and advances between micro-batches, so the exact drop
-    boundary can differ from the per-partition batch rule for records near it.
+    Late lines are dropped by the clock of their source partition, as in the batch job.  The state of
+    a window goes when the newest time of all partitions is :data:`LAG_MS` past its grace period;
+    a partition that lags further behind the others loses the lines of such windows.
     """
     grace = default_grace(size_ms) if grace_ms is None else grace_ms
-    lines = distinct_lines(read_records_stream(spark, source, fmt, options))
-    lines = lines.withWatermark("timestamp", f"{grace // 1000} seconds")
+    raw = read_records_stream(spark, source, fmt, options)
+    lines = _on_time(raw, _present(raw, source, fmt), F.col("value").isNotNull(), {"value": "string"}, size_ms, grace)
     toks = token_rows(lines.select("timestamp", "value"), position=None, keep=["timestamp"])
     win = F.window("timestamp", f"{size_ms // 1000} seconds" if size_ms % 1000 == 0 else f"{size_ms} milliseconds")
     counts = toks.groupBy(win.alias("w"), "word").agg(F.count(F.lit(1)).alias("count")).select(
@@ -99,12 +113,13 @@ def word_count_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def run_window_key_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          size_ms: int = MINUTE_MS, fmt: str = "parquet", options: dict | None = None,
-                          available_now: bool = True):
-    """Per-block minute counts of decoded device events, upserted by (key, window)."""
-    raw = read_records_stream(spark, source, fmt, options).dropDuplicates(MESSAGE_KEY)
-    ev = parse_device_value(raw).where(F.col("parse_error").isNull() & F.col("key").isNotNull())
-    ev = ev.withWatermark("timestamp", f"{default_grace(size_ms) // 1000} seconds")
+                          size_ms: int = MINUTE_MS, grace_ms: int | None = None, fmt: str = "parquet",
+                          options: dict | None = None, available_now: bool = True):
+    """Per-block minute counts of decoded device events, upserted by (key, window); late ones drop as for words."""
+    raw = read_records_stream(spark, source, fmt, options)
+    usable = F.col("parse_error").isNull() & F.col("key").isNotNull()
+    ev = _on_time(parse_device_value(raw), _present(raw, source, fmt), usable, {"key": "string"}, size_ms,
+                  default_grace(size_ms) if grace_ms is None else grace_ms)
     counts = ev.groupBy(F.window("timestamp", f"{size_ms // 1000} seconds").alias("w"), "key") \
         .agg(F.count(F.lit(1)).alias("count")) \
         .select("key", F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"),
