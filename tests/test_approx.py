@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tidewater.operators.lateness import with_lateness
 from tidewater.plans import devices, text
 
 
@@ -34,7 +35,7 @@ def test_distinct_estimates(spark, tables):
 def test_lateness_quantiles_rank(spark, tables):
     base = str(tables / "sf0.01")
     q = devices.approx_lateness_quantiles(spark, base).toPandas()
-    e = devices.enriched(spark, base).select("topic", "partition", "max_ts_before", "ts").toPandas()
+    e = with_lateness(devices.arrivals(spark, base)).select("topic", "partition", "max_ts_before", "ts").toPandas()
     e["L"] = e["max_ts_before"] - e["ts"]
     for r in q.itertuples():
         vals = e[(e.topic == r.topic) & (e.partition == r.partition) & (e.L > 0)]["L"].sort_values().to_numpy()

@@ -16,14 +16,14 @@ Counts exclude the event itself, and each source partition has its own history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.device_json import parse_device_value
 from tidewater.functions.time import MINUTE_MS
 from tidewater.operators.lateness import with_event_time, with_lateness
-from tidewater.operators.ordered import arrival_rank, previous_in_order
 from tidewater.operators.records import distinct_records
+from tidewater.session import saved
 
 PAYLOAD_COLUMNS = ["id", "action", "count", "payload_timestamp", "history_device_count", "history_block_count",
                    "history_last_seen", "history_window_start", "meta"]
@@ -55,26 +55,52 @@ def valid_events(raw: DataFrame, layout: bool = True) -> DataFrame:
 def enrich_history(events: DataFrame, size_ms: int = MINUTE_MS, late_mode: str = "zero") -> DataFrame:
     """Enrich valid events (from :func:`valid_events`) with their history.
 
-    Adds ``ts, window_start, newest_window, max_ts_before, late, beyond_grace,
-    device_count, block_count, last_seen``.
+    Gives the position, key, ``id, action, count, ts, window_start`` and adds ``late, device_count,
+    block_count, last_seen``.
+
+    All rules look back over a source partition, which may be too large for one task.  So each chunk of
+    offsets is scanned on its own, behind a few rows that sum up what earlier chunks
+    hold for its devices, blocks and minutes.  A busy device or block is thus spread over all its chunks.
     """
     if late_mode not in ("zero", "count"):
         raise ValueError("late_mode must be 'zero' or 'count'")
-    d = with_lateness(with_event_time(events, size_ms), size_ms)
-    d = previous_in_order(d, ["id"], "ts", "_prev_ts")
-    d = arrival_rank(d, ["id", "window_start"], "_dev_rank")
-    d = arrival_rank(d, ["key", "window_start"], "_blk_rank")
-    # a late event can never precede an on-time one of its own minute, so the
-    # arrival rank among all events of (id, minute) equals the on-time count
-    zero = F.lit(0).cast("int")
-    dev = F.col("_dev_rank") if late_mode == "count" else F.when(F.col("late"), zero).otherwise(F.col("_dev_rank"))
-    blk = F.col("_blk_rank") if late_mode == "count" else F.when(F.col("late"), zero).otherwise(F.col("_blk_rank"))
+    position = ["topic", "partition", "chunk"]
+    rows = saved(with_event_time(events, size_ms).select(
+        *position, "offset", "key", "id", "action", "count", "history_last_seen", "ts", "window_start"), "events")
+
+    def earlier(group: list[str], value: Column, total) -> DataFrame:
+        """For each chunk and group, ``total`` of ``value`` over the group's rows in earlier chunks."""
+        before = Window.partitionBy("topic", "partition", *group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+        sums = rows.groupBy(*position, *group).agg(value.alias("_sum"))
+        return sums.select(*position, *group, total("_sum").over(before).alias("_carry")).where(F.col("_carry").isNotNull())
+
+    carried = [
+        earlier([], F.max("window_start"), F.max).withColumnRenamed("_carry", "_newest"),
+        earlier(["id"], F.max_by("ts", "offset"), F.last).withColumnRenamed("_carry", "_time"),
+        earlier(["id", "window_start"], F.count(F.lit(1)), F.sum).withColumnRenamed("_carry", "_devices"),
+        earlier(["key", "window_start"], F.count(F.lit(1)), F.sum).withColumnRenamed("_carry", "_blocks")]
+    d = rows.select("*", F.col("window_start").alias("_newest"), F.col("ts").alias("_time"), F.lit(1).cast("long").alias("_devices"),
+                    F.lit(1).cast("long").alias("_blocks"))
+    for more in carried:
+        d = d.unionByName(more, allowMissingColumns=True)
+
+    def so_far(value: Column, *group: str) -> Column:
+        # rows without an offset carry earlier chunks and come first
+        return value.over(Window.partitionBy(*position, *group).orderBy(F.asc_nulls_first("offset"))
+                          .rowsBetween(Window.unboundedPreceding, -1))
+
+    d = d.repartition(*position).select(
+        "*", so_far(F.max("_newest")).alias("_newest_before"), so_far(F.last("_time", ignorenulls=True), "id").alias("_time_before"),
+        so_far(F.sum("_devices"), "id", "window_start").alias("_device_rank"),
+        so_far(F.sum("_blocks"), "key", "window_start").alias("_block_rank")).where(F.col("offset").isNotNull())
+    late = F.coalesce(F.col("window_start") < F.col("_newest_before"), F.lit(False))
+    # a late event can never precede an on-time one of its own minute, so the number of earlier events
+    # of the minute equals the number of earlier on-time ones
+    count = lambda rank: F.when(late & F.lit(late_mode == "zero"), 0).otherwise(F.coalesce(rank, F.lit(0))).cast("int")
     return d.select(
-        *[c for c in d.columns if not c.startswith("_")],
-        dev.alias("device_count"),
-        blk.alias("block_count"),
-        F.coalesce(F.col("_prev_ts"), F.col("history_last_seen"), F.lit(0)).cast("bigint").alias("last_seen"),
-    )
+        "topic", "partition", "offset", "key", "id", "action", "count", "ts", "window_start", late.alias("late"),
+        count(F.col("_device_rank")).alias("device_count"), count(F.col("_block_rank")).alias("block_count"),
+        F.coalesce("_time_before", "history_last_seen", F.lit(0)).cast("bigint").alias("last_seen"))
 
 
 def state_after(events: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
@@ -84,7 +110,7 @@ def state_after(events: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
     the on-time records of each partition's newest minute.
     """
     part = ["topic", "partition"]
-    d = with_lateness(with_event_time(events, size_ms), size_ms)
+    d = with_lateness(with_event_time(events, size_ms).select(*part, "chunk", "offset", "key", "id", "ts", "window_start"), size_ms)
     last = d.groupBy(*part, "id").agg(F.max_by("ts", "offset").alias("value")) \
         .select(F.lit("last_seen").alias("store"), *part, F.col("id").alias("entry"), "value")
     newest = d.groupBy(*part).agg(F.max("window_start").alias("_W"))

@@ -78,16 +78,6 @@ def previous_in_order(df: DataFrame, group: list[str], value: str, out: str,
     return firsts.unionByName(rest)
 
 
-def arrival_rank(df: DataFrame, group: list[str], out: str, order: str = "offset") -> DataFrame:
-    """Add ``out``: how many earlier rows of the partition share ``group`` (0 for the first).
-
-    ``group`` should include a time window, which bounds each window group to one
-    window of one source partition.
-    """
-    w = Window.partitionBy(*PART, *group).orderBy(order)
-    return df.withColumn(out, (F.row_number().over(w) - 1).cast("int"))
-
-
 def number_runs(df: DataFrame, group: str, time: str, order: list[str],
                 continues: Callable[[Column, Column], Column], bucket_ms: int = 3_600_000) -> DataFrame:
     """Add ``run``: 1, 2, ... per ``group``, where rows that continue the one before share a run.

@@ -29,6 +29,11 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, DEVICE_LOG)
 
 
+def arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Where and when each valid event arrived, for rules that look back over a source partition."""
+    return _timed(D.valid_events(_log(spark, base))).select(*PART, "chunk", "offset", "key", "id", "ts", "window_start")
+
+
 def _timed(df: DataFrame) -> DataFrame:
     return with_event_time(df, MINUTE_MS)
 
@@ -88,7 +93,7 @@ def publish_enriched_device_log(spark: SparkSession, base: str) -> DataFrame:
 
 def late_device_events(spark: SparkSession, base: str) -> DataFrame:
     """Events that arrived after a newer minute of their partition had started."""
-    d = with_lateness(_timed(D.valid_events(_log(spark, base))))
+    d = with_lateness(arrivals(spark, base))
     return d.where(F.col("late")).select(
         "topic", "partition", "offset", "id", "key", F.col("ts").alias("timestamp"), "window_start",
         "newest_window", (F.col("max_ts_before") - F.col("ts")).alias("lateness_ms"))
@@ -96,7 +101,7 @@ def late_device_events(spark: SparkSession, base: str) -> DataFrame:
 
 def lateness_report(spark: SparkSession, base: str) -> DataFrame:
     """Per partition: events late for their minute, past the grace period, and the worst lateness."""
-    d = with_lateness(_timed(D.valid_events(_log(spark, base))))
+    d = with_lateness(arrivals(spark, base))
     behind = F.col("max_ts_before") - F.col("ts")
     return d.groupBy(*PART).agg(
         F.count(F.lit(1)).alias("records"),
@@ -107,7 +112,7 @@ def lateness_report(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_lateness_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of positive lateness per partition."""
-    d = with_lateness(_timed(D.valid_events(_log(spark, base))))
+    d = with_lateness(arrivals(spark, base))
     late = d.select(*PART, (F.col("max_ts_before") - F.col("ts")).alias("L")).where(F.col("L") > 0)
     q = late.groupBy(*PART).agg(F.count(F.lit(1)).alias("late_records"),
                                 F.percentile_approx("L", [0.5, 0.9, 0.99], accuracy).alias("_q"))
@@ -130,8 +135,7 @@ def latest_device_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def device_gap_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per device and partition, the time between consecutive events in arrival order."""
-    d = _timed(D.valid_events(_log(spark, base)))
-    d = previous_in_order(d, ["id"], "ts", "_prev")
+    d = previous_in_order(arrivals(spark, base), ["id"], "ts", "_prev")
     gap = F.col("ts") - F.col("_prev")
     return d.groupBy(*PART, "id").agg(
         F.count(F.lit(1)).alias("events"), F.min(gap).alias("min_gap_ms"), F.max(gap).alias("max_gap_ms"),
@@ -208,8 +212,8 @@ def top_blocks_per_window(spark: SparkSession, base: str, n: int = 5) -> DataFra
 
 def counted_keyed_events(spark: SparkSession, base: str) -> DataFrame:
     """Decoded events with a key that the windowed key count keeps (within grace)."""
-    p = D.parsed_events(_log(spark, base)).where(F.col("key").isNotNull())
-    return with_lateness(_timed(p)).where(~F.col("beyond_grace"))
+    p = _timed(D.parsed_events(_log(spark, base)).where(F.col("key").isNotNull()))
+    return with_lateness(p.select(*PART, "chunk", "offset", "key", "id", "ts", "window_start")).where(~F.col("beyond_grace"))
 
 
 def window_key_counts(spark: SparkSession, base: str) -> DataFrame:
