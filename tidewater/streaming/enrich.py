@@ -29,7 +29,7 @@ from tidewater.functions.time import MINUTE_MS
 from tidewater.operators import devices as D
 from tidewater.session import use_rocksdb_state
 from tidewater.sources.envelope import read_records, read_records_stream
-from tidewater.sources.sinks import read_batches, write_batch
+from tidewater.sources.sinks import Upserts, read_batches, write_batch
 from tidewater.streaming.ordered import OrderedPartition, in_order
 
 # Python workers run this module's pandas callables without importing the package
@@ -150,15 +150,17 @@ def enrich_stream(raw: DataFrame, present: DataFrame, size_ms: int = MINUTE_MS)
 
 
 def _publish(output: str, latest: str | None, quarantine: str | None):
+    newest_rows = Upserts(latest, ["topic", "partition", "key"], ["offset"]) if latest else None
+
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # several writes read the batch; the stateful step must run once
         try:
             good = batch.where(F.col("reason").isNull()).select(*ENRICHED)
             write_batch(good.withColumn("message", D.enriched_message("timestamp")), output, batch_id)
-            if latest:
+            if newest_rows:
                 newest = good.groupBy("topic", "partition", "key").agg(
                     F.max_by(F.struct(*[c for c in ENRICHED if c not in ("topic", "partition", "key")]), F.col("offset")).alias("_r"))
-                write_batch(newest.select("topic", "partition", "key", "_r.*"), latest, batch_id)
+                newest_rows.write(newest.select("topic", "partition", "key", "_r.*"), batch_id)
             if quarantine:
                 write_batch(batch.where(F.col("reason").isNotNull()).select(*QUARANTINED), quarantine, batch_id)
         finally:

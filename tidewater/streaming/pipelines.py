@@ -16,7 +16,7 @@ from tidewater.functions.device_json import parse_device_value
 from tidewater.operators import devices as D
 from tidewater.session import use_rocksdb_state
 from tidewater.sources.envelope import read_records, read_records_stream
-from tidewater.sources.sinks import read_batches, read_upserted, write_batch
+from tidewater.sources.sinks import Upserts, read_batches, read_upserted, write_batch
 from tidewater.streaming.ordered import within_grace
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -28,12 +28,6 @@ def _trigger(available_now: bool) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
 
 
-def _sink(path: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
-    return run
-
-
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool, name: str | None = None):
     use_rocksdb_state(df.sparkSession)
     w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -67,7 +61,7 @@ def run_word_totals(spark: SparkSession, source: str, output: str, checkpoint: s
     lines = distinct_lines(read_records_stream(spark, source, fmt, options))
     counts = token_rows(lines.select("value"), position=None, keep=[]).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
-    return _start(counts, "update", _sink(output), checkpoint, available_now)
+    return _start(counts, "update", Upserts(output, ["word"]).write, checkpoint, available_now)
 
 
 def read_word_totals(spark: SparkSession, output: str) -> DataFrame | None:
@@ -90,7 +84,7 @@ def run_windowed_word_count(spark: SparkSession, source: str, output: str, check
     win = F.window("timestamp", f"{size_ms // 1000} seconds" if size_ms % 1000 == 0 else f"{size_ms} milliseconds")
     counts = toks.groupBy(win.alias("w"), "word").agg(F.count(F.lit(1)).alias("count")).select(
         "word", F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"), "count")
-    return _start(counts, "update", _sink(output), checkpoint, available_now)
+    return _start(counts, "update", Upserts(output, ["word", "window_start"]).write, checkpoint, available_now)
 
 
 def read_windowed_word_count(spark: SparkSession, output: str) -> DataFrame | None:
@@ -124,7 +118,7 @@ def run_window_key_counts(spark: SparkSession, source: str, output: str, checkpo
         .agg(F.count(F.lit(1)).alias("count")) \
         .select("key", F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"),
                 "count")
-    return _start(counts, "update", _sink(output), checkpoint, available_now)
+    return _start(counts, "update", Upserts(output, ["key", "window_start"]).write, checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ ingestion
