@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import device_model as M
 from tests.compare import assert_same_rows
 from tidewater.plans import devices
+from tidewater.sources.envelope import read_table
 
 
 def _model_records(base):
@@ -82,3 +84,15 @@ def test_meta_is_kept_as_text(spark, case):
     want = {(r["topic"], r["partition"], r["offset"]): r["meta"] for r in recs if r["parsed"] is not None}
     got = devices.parse_device_log(spark, str(base)).select("topic", "partition", "offset", "meta").collect()
     assert {(r.topic, r.partition, r.offset): r.meta for r in got} == want
+
+
+def test_resumed_enrichment_goes_on_with_the_same_values(spark, tables, monkeypatch):
+    from tidewater.operators import devices as D
+    from tidewater.operators import records
+    monkeypatch.setattr(records, "CHUNK_SIZE", 7)
+    log = read_table(spark, str(tables / "sf0.001"), "device_log")
+    start = log.groupBy("topic", "partition").agg(F.avg("offset").cast("long").alias("start")).where("partition > 0")
+    whole = D.enrich_history(D.valid_events(log)).toPandas().merge(start.toPandas(), "left", ["topic", "partition"])
+    resumed = D.enrich_history(D.valid_events(log), start=start).toPandas()
+    assert 0 < len(resumed) < len(whole)
+    assert_same_rows(resumed, whole[whole["offset"] >= whole["start"].fillna(0)], list(resumed.columns))

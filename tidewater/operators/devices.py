@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.device_json import parse_device_value
 from tidewater.functions.time import MINUTE_MS
 from tidewater.operators.lateness import with_event_time, with_lateness
+from tidewater.operators import records
 from tidewater.operators.records import distinct_records
 from tidewater.session import saved
 
@@ -52,7 +53,7 @@ def valid_events(raw: DataFrame, layout: bool = True) -> DataFrame:
     return parsed_events(raw, layout).where(F.col("id").isNotNull() & F.col("key").isNotNull())
 
 
-def enrich_history(events: DataFrame, size_ms: int = MINUTE_MS, late_mode: str = "zero") -> DataFrame:
+def enrich_history(events: DataFrame, size_ms: int = MINUTE_MS, late_mode: str = "zero", start: DataFrame | None = None) -> DataFrame:
     """Enrich valid events (from :func:`valid_events`) with their history.
 
     Gives the position, key, ``id, action, count, ts, window_start`` and adds ``late, device_count,
@@ -61,6 +62,9 @@ def enrich_history(events: DataFrame, size_ms: int = MINUTE_MS, late_mode: str =
     All rules look back over a source partition, which may be too large for one task.  So each chunk of
     offsets is scanned on its own, behind a few rows that sum up what earlier chunks
     hold for its devices, blocks and minutes.  A busy device or block is thus spread over all its chunks.
+
+    ``start`` (``topic, partition, start``) leaves out the records before an offset of each partition.  Of these
+    only the sums are made, and the others come out as if all had been enriched.
     """
     if late_mode not in ("zero", "count"):
         raise ValueError("late_mode must be 'zero' or 'count'")
@@ -89,10 +93,13 @@ def enrich_history(events: DataFrame, size_ms: int = MINUTE_MS, late_mode: str =
         return value.over(Window.partitionBy(*position, *group).orderBy(F.asc_nulls_first("offset"))
                           .rowsBetween(Window.unboundedPreceding, -1))
 
+    if start is not None:
+        d = d.join(start, ["topic", "partition"], "left").withColumn("start", F.coalesce("start", F.lit(0))) \
+            .where(F.col("chunk") >= F.expr(f"start div {records.CHUNK_SIZE}"))
     d = d.repartition(*position).select(
         "*", so_far(F.max("_newest")).alias("_newest_before"), so_far(F.last("_time", ignorenulls=True), "id").alias("_time_before"),
         so_far(F.sum("_devices"), "id", "window_start").alias("_device_rank"),
-        so_far(F.sum("_blocks"), "key", "window_start").alias("_block_rank")).where(F.col("offset").isNotNull())
+        so_far(F.sum("_blocks"), "key", "window_start").alias("_block_rank")).where(F.col("offset").isNotNull() if start is None else F.col("offset") >= F.col("start"))
     late = F.coalesce(F.col("window_start") < F.col("_newest_before"), F.lit(False))
     # a late event can never precede an on-time one of its own minute, so the number of earlier events
     # of the minute equals the number of earlier on-time ones

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators import devices as D
 from tidewater.operators.records import CHUNK_SIZE, with_chunk
-from tidewater.plans.devices import enrich_device_history
 from tidewater.sources.envelope import TOPIC_TABLES, read_table
 
 GPT = ["group_id", "topic", "partition"]
@@ -86,14 +86,10 @@ def offset_rewinds(spark: SparkSession, base: str) -> DataFrame:
 def enrich_resume_from_commit(spark: SparkSession, base: str, group: str = "device-enricher") -> DataFrame:
     """The enrichment restarted at a group's committed offsets, equal to an uninterrupted run.
 
-    The history before the resume point is rebuilt by enriching the whole log; only
-    rows at or after each partition's resume offset are emitted.
+    Records before a partition's resume offset are only summed up, to restore the state there; a partition
+    without a commit starts at its first record.
     """
     resume = latest_commits(read_table(spark, base, "consumer_commits").where(F.col("group_id") == group)) \
-        .select("topic", "partition", F.col("committed_offset").alias("_resume"))
-    e = enrich_device_history(spark, base)
-    j = e.join(resume, ["topic", "partition"], "left")
-    return j.where(F.col("_resume").isNull() | (F.col("offset") >= F.col("_resume"))).select(
-        "key", "topic", "partition", "offset", "id", "timestamp", "window_start", "device_count",
-        "block_count", "last_seen", "late")
-
+        .select("topic", "partition", F.col("committed_offset").alias("start"))
+    e = D.enrich_history(D.valid_events(read_table(spark, base, "device_log")), start=resume)
+    return D.enriched_columns(e).drop("action", "count")
