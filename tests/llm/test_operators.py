@@ -167,6 +167,14 @@ def test_mixing_keeps_all_and_meets_the_repeat_limit(spark):
     assert uses[uses.source.isna()]["count"].sum() == pytest.approx(150, abs=1)
 
 
+def test_an_entropy_below_that_of_the_sources_is_refused(spark):
+    sources = spark.createDataFrame([("a", 900), ("b", 100)], "source string, tokens long")
+    with pytest.raises(ValueError, match="0.3251"):
+        mixing.find_exponent(sources, 9.0, 0.2)
+    assert 0 < mixing.find_exponent(sources, 9.0, 0.5) < 1
+    assert mixing.find_exponent(sources, 9.0, 0.326) > 0.99
+
+
 def test_near_vectors_equal_brute_force(spark):
     g = np.random.default_rng(1)
     centers = g.standard_normal((60, 16))

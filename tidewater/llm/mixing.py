@@ -41,8 +41,15 @@ def _tokens(text: str) -> Column:
 
 
 def find_exponent(sources: DataFrame, max_repeats: float, max_entropy: float | None) -> float:
-    """The smallest exponent in 0..1 within the limits; ``sources`` has ``source, tokens``."""
+    """The smallest exponent in 0..1 within the limits; ``sources`` has ``source, tokens``.
+
+    An entropy below that of the sources themselves is an error: it would take documents away.
+    """
     top, total = sources.agg(F.max("tokens"), F.sum("tokens")).first()
+    if total and max_entropy is not None:
+        least = sources.agg(-F.sum(F.col("tokens") / total * F.log(F.col("tokens") / total))).first()[0]
+        if least > max_entropy + 1e-9:
+            raise ValueError(f"the sources have an entropy of {least:.4f}; no mix of all documents gets down to {max_entropy}")
     low, high = 0.0, 1.0
     share = F.col("tokens") / F.lit(float(total or 1))
     while total and high - low > 1e-9:
