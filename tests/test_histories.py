@@ -40,6 +40,31 @@ def test_block_history(spark, base, by_device):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_block_population(spark, base, by_device):
+    moves = defaultdict(lambda: [0, 0])
+    for rows in by_device.values():
+        before = None
+        for ts, _, _, key in rows:
+            if key is not None and key != before:
+                moves[key, ts][0] += 1
+                if before is not None:
+                    moves[before, ts][1] += 1
+                before = key
+    want, inside = set(), defaultdict(int)
+    for (key, ts), (entered, departed) in sorted(moves.items()):
+        inside[key] += entered - departed
+        want.add((key, ts, entered, departed, inside[key]))
+    got = [tuple(r) for r in histories.block_population(spark, base).collect()]
+    assert len(got) == len(want) > 0 and set(got) == want
+
+
+def test_totals_join_up_across_buckets(spark):
+    df = spark.createDataFrame([("a", t, 10 ** t) for t in range(6)] + [("b", 3, 5)], "id string, t long, n long")
+    for bucket in (1, 2, 4, 100):
+        got = ordered.running_total(df, "id", "t", "n", "total", bucket).orderBy("id", "t").collect()
+        assert [r.total for r in got] == [1, 11, 111, 1111, 11111, 111111, 5]
+
+
 def test_sessions(spark, base, by_device):
     want = set()
     for i, rows in by_device.items():

@@ -102,3 +102,18 @@ def number_runs(df: DataFrame, group: str, time: str, order: list[str],
     carry = ends.withColumn("_opens", opens) \
         .select(group, "_bucket", (F.sum(F.col("_opens") + F.col("_n")).over(by_bucket) - F.col("_n")).alias("_carry"))
     return d.join(carry, [group, "_bucket"]).select(*df.columns, (F.col("_carry") + F.col("_inside")).alias("run"))
+
+
+def running_total(df: DataFrame, group: str, time: str, value: str, out: str, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the group's rows up to and including this one's ``time``.
+
+    A group has one row per ``time`` (epoch ms).  Each time bucket is summed on its own behind the total
+    of earlier buckets, so a group with a long history is never scanned in one task.
+    """
+    d = saved(df.withColumn("_bucket", F.floor(F.col(time) / bucket_ms)), "totals")
+    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = d.groupBy(group, "_bucket").agg(F.sum(value).alias("_sum")) \
+        .select(group, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carry"))
+    inside = Window.partitionBy(group, "_bucket").orderBy(time)
+    return d.withColumn("_inside", F.sum(value).over(inside)).join(carry, [group, "_bucket"]) \
+        .select(*df.columns, (F.col("_carry") + F.col("_inside")).alias(out))

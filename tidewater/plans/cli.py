@@ -17,7 +17,7 @@ import argparse
 
 from pyspark.sql import DataFrame
 
-from tidewater.plans import devices, histories, offsets, tables, text
+from tidewater.plans import cleaning, devices, histories, offsets, tables, text
 from tidewater.session import builder
 from tidewater.sources.envelope import read_table, table_path
 from tidewater.sources.landing import land
@@ -36,6 +36,9 @@ BATCH = {
     "forward-device-log": devices.forward_device_log,
     "device-block-history": histories.device_block_history,
     "device-sessions": histories.device_sessions,
+    "block-population": histories.block_population,
+    "remove-producer-retries": cleaning.log_without_retries,
+    "purge-deleted-devices": cleaning.purge_deleted_devices,
     "refresh-last-seen-table": histories.refreshed_messages,
     "compact-last-seen": tables.compact_last_seen_topic,
     "consumer-lag": offsets.consumer_lag_report,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import devices as D
-from tidewater.operators.ordered import number_runs
+from tidewater.operators.ordered import number_runs, running_total
 from tidewater.operators.records import distinct_records
 from tidewater.plans.devices import enriched
 from tidewater.sources.envelope import read_table
@@ -36,6 +36,20 @@ def device_block_history(spark: SparkSession, base: str) -> DataFrame:
     return stays.join(after, ["id", "stay"], "left").select("id", "stay", "key", "start_time", "end_time", "events")
 
 
+def block_population(spark: SparkSession, base: str) -> DataFrame:
+    """How many devices each block holds after every move into or out of it.
+
+    A device stays in the block it last reported under until it reports under another.
+    """
+    move = lambda time, entered, departed: F.struct(
+        F.col(time).alias("time"), F.lit(entered).alias("entered"), F.lit(departed).alias("departed"))
+    moves = device_block_history(spark, base) \
+        .select("key", F.inline(F.array(move("start_time", 1, 0), move("end_time", 0, 1)))).where(F.col("time").isNotNull())
+    sums = moves.groupBy("key", "time").agg(F.sum("entered").alias("entered"), F.sum("departed").alias("departed"))
+    net = sums.withColumn("net", F.col("entered") - F.col("departed"))
+    return running_total(net, "key", "time", "net", "devices").drop("net")
+
+
 def device_sessions(spark: SparkSession, base: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """When each device was online: its events grouped wherever pauses last ``gap_ms`` at most."""
     runs = number_runs(_events(spark, base), "id", "ts", ["partition", "offset", "topic"],
