@@ -8,7 +8,9 @@ occurrence of a word is split on its own, and a run can be repeated exactly, on
 executors.  With a rate of 0 the result equals that of the library.
 
 No piece of the vocabulary goes on after a word's end, so words are encoded on their own,
-many at the same time in array operations.  Without dropout each different word is encoded once.
+many at the same time in array operations.  Runs of more than ``LONG`` characters without a blank, as in
+Chinese text or encoded data, keep their agenda in a heap, so time follows their length.  Without dropout each
+different word is encoded once.
 
 Every text decodes to itself.  Characters outside the vocabulary become bytes, also the
 character that stands for a blank inside the vocabulary.  Null texts give null lists and
@@ -20,8 +22,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -32,6 +36,8 @@ from pyspark.sql import functions as F
 from tidewater.llm import kernels as k
 
 RATE = 0.1
+#: Characters of a word from which its merges are kept in a heap.
+LONG = 128
 #: Characters that are merged at the same time.
 PART = 1 << 18
 #: Encoded words that a worker keeps at most; it starts anew beyond, which costs only time.
@@ -66,6 +72,7 @@ class MergeDropout:
         self.rank = np.zeros(size, np.int64)
         self.rank[order] = np.arange(len(order))
         merges = {(ids[p[:c]] << 32) | ids[p[c:]]: i for p, i in ids.items() for c in range(1, len(p)) if p[:c] in ids and p[c:] in ids}
+        self.merges, self.ranks = merges, array("q", self.rank.tobytes())
         self.pairs = np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[x] for x in self.pairs.tolist()], np.int64)
         self._forget()
@@ -78,6 +85,39 @@ class MergeDropout:
         h = k.mix(unit + k.mix(place.astype(np.uint64) * np.uint64(65536 * 65536) + piece.astype(np.uint64)))
         return (h >> np.uint64(11)) < np.uint64(int(self.rate * (1 << 53)))
 
+    def _merge_long(self, key: int, piece: np.ndarray, rank: np.ndarray, made: np.ndarray) -> np.ndarray:
+        """Pieces of one long word in their places, -2 where a merge has swallowed a character.
+
+        ``rank`` and ``made`` are those of merging each character with the next one.
+        """
+        size, limit = len(piece), int(self.rate * (1 << 53))
+        piece, made, best = array("q", piece.tobytes()), array("q", made.tobytes()), array("q", (rank >> 36).tobytes())
+        after, before = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
+        never = int(_NEVER) >> 36
+        agenda = (rank | np.arange(size))[rank < _NEVER].tolist()
+        heapify(agenda)
+        while agenda:
+            entry = heappop(agenda)
+            i = entry & ((1 << 36) - 1)
+            if best[i] != entry >> 36:
+                continue  # one of the two has been merged since
+            j = after[i]
+            piece[i], piece[j], best[j] = made[i], -2, never
+            after[i] = after[j]
+            if after[i] < size:
+                before[after[i]] = i
+            for a in (i, before[i]):
+                b = after[a] if a >= 0 else size
+                if a < 0:
+                    continue
+                new = self.merges.get((piece[a] << 32) | piece[b]) if b < size and piece[a] >= 0 and piece[b] >= 0 else None
+                if new is None or limit and k.mix_one(key + k.mix_one((a << 32) + new)) >> 11 < limit:
+                    best[a] = never
+                else:
+                    best[a], made[a] = self.ranks[new], new
+                    heappush(agenda, (best[a] << 36) | a)
+        return np.frombuffer(piece, np.int64)
+
     def split_units(self, units: list[str], own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all units in a row, and where each unit starts in them; ``own`` decides each unit's dropout."""
         text = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -101,6 +141,13 @@ class MergeDropout:
             return np.where(ok, self.rank[made] << 36, _NEVER), made
 
         rank, made = candidates(np.arange(len(piece)))
+        long = np.flatnonzero(length > LONG)
+        for u in long.tolist():
+            own = slice(start[u], start[u] + length[u])
+            final[own] = self._merge_long(int(key[u]), piece[own], rank[own], made[own])
+        if len(long):
+            short = np.repeat(length <= LONG, length)
+            piece, at, unit, rank, made = piece[short], at[short], unit[short], rank[short], made[short]
         while len(piece):
             heads = np.flatnonzero(np.concatenate([[True], unit[1:] != unit[:-1]]))
             best = np.minimum.reduceat(rank | np.arange(len(piece)), heads)
