@@ -148,6 +148,42 @@ def test_surrogates_keep_format_and_identity(spark):
     assert not any(x in " ".join(g or "" for g in got) for x in ("555-1611", "57.91", "8985f6", "Anna"))
 
 
+def replaced(spark, texts):
+    return [x["text"] for x in surrogates.replace_personal_data(table(spark, texts), "k").orderBy("doc_id").collect()]
+
+
+def test_names_are_hidden_wherever_their_text_repeats_them(spark):
+    # made-up people
+    texts = ["Frau Anna Müller came. Anna Müller left; Müller slept. A Müllerin stayed.", "Dr. Jane Smith and John Miller met. Miller paid Jane.",
+             "Herr Müller und Frau Weber. Müller, Weber.", "Господин Иванов пришёл. Иванов ушёл.", "Anna Müller"]
+    a, b, c, d, e = replaced(spark, texts)
+    first, last = re.match(r"Frau (\w+na) (\w+na) came", a).groups()
+    assert a == f"Frau {first} {last} came. {first} {last} left; {last} slept. A Müllerin stayed."
+    jane, smith, john, miller = re.match(r"Dr\. (\w+) (\w+) and (\w+) (\w+) met", b).groups()
+    assert b == f"Dr. {jane} {smith} and {john} {miller} met. {miller} paid {jane}."
+    man, woman = re.match(r"Herr (\w+n) und Frau (\w+na)\. ", c).groups()
+    assert c.endswith(f". {man}, {woman}.") and man != last
+    assert re.fullmatch(r"Господин (\w+н) пришёл\. \1 ушёл\.", d) and "Иванов" not in d
+    assert e == "Anna Müller"  # nothing tells that this is a person
+
+
+def test_only_phone_numbers_change_and_no_other_text_matters(spark):
+    # made-up numbers and a made-up password
+    plain = ["1914-1918 1939", "10.000.000 marks", "pages 120-135 200", "3 500 000", None, ""]
+    phones = ["555-123-4567", "(030) 1234 5678", "030 1234567", "+49 30 123456", "+1 (537) 555-1611"]
+    got = replaced(spark, [*plain, *phones, "password=abc123", "Mr Smith"])
+    assert got[:6] == plain
+    shape = lambda t: re.sub(r"\d", "9", t)
+    assert all(a != b and shape(a) == shape(b) for a, b in zip(got[6:11], phones))
+    assert replaced(spark, ["password=abc123"]) == got[11:12]
+
+
+def test_different_names_stay_different(spark):
+    # made-up surnames: all capitalised words of three letters over few letters
+    names = [f"{title} {a.upper()}{b}{c}" for title in ("Mr", "Mrs", "Dr") for a in "bcdfaeé" for b in "abcdeé" for c in "abcden"]
+    assert len(set(replaced(spark, names))) == len(names)
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     r = random.Random(2)
     texts = ["x" * r.randrange(2000) for _ in range(1500)] + ["copy " * 40] * 1000 + ODD
@@ -239,6 +275,26 @@ def test_many_short_secrets_and_two_spellings_of_an_address_stay_apart(spark):
     assert re.fullmatch(r"password=[a-f][A-F]\d[g-z]{3}", got[5000]) and "größe" not in got[5002]
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_long_texts_without_blanks(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    path = f"{TOKENIZERS}/piece_bpe_32k.model"
+    r = random.Random(2)
+    texts = ["".join(r.choices("etaoinshrdluETAOIN0123456789+/é日本", k=n)) for n in (127, 128, 129, 500, 3000)] + ["a" * 1000, "aab" * 500, "thequickbrownfox" * 90]
+    ids, ends = merge_dropout.MergeDropout(path, 0).encode(texts, [0] * len(texts))
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == SentencePieceProcessor(model_file=path).encode(texts)
+    # with dropout, both ways of merging give the same pieces
+    found = []
+    for long in (1, 1 << 40):
+        monkeypatch.setattr(merge_dropout, "LONG", long)
+        found.append(merge_dropout.MergeDropout(path, 0.3).encode(texts, list(range(len(texts))))[0].tolist())
+    assert found[0] == found[1]
+    monkeypatch.undo()
+    coder, text = merge_dropout.MergeDropout(path), "".join(r.choices("abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+/", k=1 << 20))
+    assert coder.decode(coder.encode([text], [1])[0].tolist()) == text
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_each_occurrence_and_each_pass_has_its_own_dropout(spark):
     path = f"{TOKENIZERS}/piece_bpe_32k.model"
