@@ -253,6 +253,14 @@ def test_mixed_documents_come_in_training_order(spark):
     assert len(got) == 600 and all(25 < got[i:i + 100].count("a") < 75 for i in range(0, 600, 100))
 
 
+def test_mixed_documents_keep_columns_named_like_results(spark):
+    docs = table(spark, ["a b", "a b", None, ""]).withColumns({c: F.lit("own") for c in ("pass", "block", "place", "weight", "row")})
+    got = mixing.mixed_documents(docs)
+    assert got.columns == [*docs.drop("pass").columns, "pass"]
+    rows = got.collect()
+    assert {x["doc_id"] for x in rows} == {0, 1, 2, 3} and all(x["block"] == x["row"] == "own" and x["pass"] >= 1 for x in rows)
+
+
 def test_four_hundred_good_labels_certify_a_cutoff(spark):
     texts = [" ".join(f"w{i}x{j}" for j in range(25)) for i in range(400)]
     docs = table(spark, texts).withColumn("lang", F.lit("en"))

@@ -118,8 +118,10 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", doc_id: str
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixed rows of ``docs`` with their own columns and ``pass``, in training order.
 
-    Each partition, and so each written file, holds a stretch of that order.
+    Each partition, and so each written file, holds a stretch of that order.  A column of ``docs`` that
+    is itself named ``pass`` is replaced.
     """
+    docs = docs.drop("pass")
     named = docs.select(F.struct("*").alias("row"), "source", "text", "doc_id")
     rows = mix(named).select("row", "pass", "block", "place")
     return rows.repartitionByRange("block", "place").sortWithinPartitions("block", "place").select("row.*", "pass")
