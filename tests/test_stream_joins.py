@@ -96,3 +96,19 @@ def test_window_totals_are_final(spark, tmp_path):
     want = sorted((*e[2:5], e[0], window(e), sum(window(x) == window(e) and x[0] == e[0] for x in events)) for e in closed)
     got = joins.read_joined(spark, f"{tmp_path}/out").select("topic", "partition", "offset", "key", "window_start", "window_count")
     assert sorted(tuple(x) for x in got.collect()) == want and len(want) > 100
+
+
+def test_last_seen_join_keeps_its_state_by_bucket(spark, tmp_path):
+    # made-up devices, many more than buckets
+    events = [("A", json.dumps({"id": f"d{i}"}), "device-log", 0, i, 50) for i in range(300)]
+    changes = [(f"d{i}", json.dumps({"timestamp": i}), "last", 0, i, 10) for i in range(0, 300, 2)]
+    _files(spark, events, f"{tmp_path}/events", 1)
+    _files(spark, changes, f"{tmp_path}/changes", 1)
+    _finish(joins.run_last_seen_join(spark, f"{tmp_path}/events", f"{tmp_path}/changes", f"{tmp_path}/out", f"{tmp_path}/ckpt",
+                                     buckets=2, splits=1))
+    got = {r["id"]: (r["matched"], r["last_seen"]) for r in joins.read_joined(spark, f"{tmp_path}/out").collect()}
+    assert got == {f"d{i}": (i % 2 == 0, i if i % 2 == 0 else 0) for i in range(300)}
+    operators = spark.read.format("state-metadata").load(f"{tmp_path}/ckpt")
+    join = operators.where("operatorName LIKE 'transformWithState%'").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", join).option("stateVarName", "changes").load(f"{tmp_path}/ckpt")
+    assert state.select("key").distinct().count() == 2
