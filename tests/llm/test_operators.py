@@ -312,3 +312,19 @@ def test_each_occurrence_and_each_pass_has_its_own_dropout(spark):
     coder = merge_dropout.MergeDropout(path)
     ids, _ = coder.encode(["international " * 200], [7])
     assert len(set(ids.tolist())) > 8
+
+
+def test_every_pair_of_similar_paragraphs_is_linked(spark):
+    r = random.Random(8)
+    # made-up paragraphs that share their middles, so that many collide
+    middles = [[f"m{r.randrange(900)}" for _ in range(18)] for _ in range(12)]
+    texts = [" ".join([f"a{r.randrange(9)}"] * r.randrange(2) + r.choice(middles)[r.randrange(4):18 - r.randrange(4)] + [f"z{r.randrange(9)}"] * r.randrange(2))
+             for _ in range(600)]
+    docs = table(spark, texts).select("doc_id", "text")
+    data, offsets = b"".join(t.encode() for t in texts), np.cumsum([0, *(len(t.encode()) for t in texts)])
+    p = passages.Paragraphs(np.frombuffer(data, np.uint8), offsets)
+    sets = {int(h): set(p.shingle[a:b - passages.SHINGLE + 1].tolist()) for h, a, b in zip(p.hash.view(np.int64), p.begin, p.end)}
+    want = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    places = docs.mapInArrow(passages._places, "hash long, doc_id long, first int, last int")
+    got = [tuple(x) for x in passages.similar_paragraphs(docs, places).collect()]
+    assert sorted(got) == sorted(want) and len(want) > 100
