@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,17 @@ def test_every_count_update_comes_once(spark, tmp_path):
             assert rows.sort_values(["offset", "position"])["count"].is_monotonic_increasing
 
 
+def test_tokens_wait_compressed_for_their_hour(monkeypatch):
+    monkeypatch.setattr(updates, "TOKENS_IN_MEMORY", 50)
+    r = random.Random(4)
+    rows = [pd.DataFrame({"word": ["a"] * 20, "offset": range(20 * i, 20 * i + 20),
+                          "window_start": [r.randrange(5) * updates.HOUR_MS + 60000 for _ in range(20)]}) for i in range(30)]
+    got = list(updates._by_hour(iter(rows)))
+    assert [hour for hour, _ in got] == list(range(5))
+    assert all((part["window_start"] // updates.HOUR_MS == hour).all() for hour, part in got)
+    assert sorted(o for _, part in got for o in part["offset"]) == list(range(600))
+
+
 def _topics():
     """Made-up events and last-seen changes of a few devices, with deletes, ties and broken values."""
     r = random.Random(5)

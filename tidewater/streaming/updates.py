@@ -5,13 +5,14 @@ never a jump.  Late lines are dropped by the clock of their source partition, as
 
 Counts are held per bucket of words and hour, so that a micro-batch reads and writes a few
 entries instead of one for every word.  The occurrences that one word has in a micro-batch are
-numbered in one task.
+numbered in one task, which keeps them compressed and unpacks one hour at a time.
 """
 
 from __future__ import annotations
 
 import sys
 import time
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,10 +33,42 @@ from tidewater.streaming.ordered import within_grace
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HOUR_MS = 3_600_000
+#: Tokens that a task gathers before it compresses them.
+TOKENS_IN_MEMORY = 200_000
 ORDER = ["topic", "partition", "offset", "position"]
 _SCHEMA = "topic string, partition int, offset bigint, position int, word string, window_start bigint, count bigint"
 
 
+def _packed(rows: pd.DataFrame, compression: str | None = None) -> bytes:
+    batch = pa.RecordBatch.from_pandas(rows, preserve_index=False)
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=compression)) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def _by_hour(rows: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """The tokens of each hour; those of the others stay compressed."""
+    packed, parts, size = defaultdict(list), [], 0
+
+    def pack() -> None:
+        tokens = pd.concat(parts, ignore_index=True)
+        for hour, part in tokens.groupby(tokens["window_start"] // HOUR_MS):
+            packed[int(hour)].append(_packed(part, "lz4"))
+        parts.clear()
+
+    for part in rows:
+        parts.append(part)
+        size += len(part)
+        if size > TOKENS_IN_MEMORY:
+            pack()
+            size = 0
+    if parts:
+        pack()
+    for hour in sorted(packed):
+        yield hour, pd.concat([pa.ipc.open_stream(x).read_pandas() for x in packed.pop(hour)], ignore_index=True)
+
+
 class RunningCounts(StatefulProcessor):
     """Numbers the occurrences of each word and window of one bucket of words."""
 
@@ -48,21 +81,17 @@ class RunningCounts(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         now = int(time.time() * 1000)
-        tokens = pd.concat(list(rows), ignore_index=True).sort_values(ORDER)
-        for hour, part in tokens.groupby(tokens["window_start"] // HOUR_MS):
-            stored = self.counts.getValue((int(hour),))
+        for hour, part in _by_hour(rows):
+            part = part.sort_values(ORDER)
+            stored = self.counts.getValue((hour,))
             before = pa.ipc.open_stream(stored[0]).read_pandas() if stored else pd.DataFrame({"word": [], "window_start": [], "n": []})
             names = ["word", "window_start"]
             part = part.merge(before.astype({"window_start": "int64", "n": "int64"}), "left", names)
             part["count"] = part["n"].fillna(0).astype("int64") + part.groupby(names).cumcount() + 1
             totals = pd.concat([before, part[[*names, "count"]].rename(columns={"count": "n"})]) if stored \
                 else part[[*names, "count"]].rename(columns={"count": "n"})
-            totals = pa.RecordBatch.from_pandas(totals.groupby(names, as_index=False)["n"].max(), preserve_index=False)
-            out = pa.BufferOutputStream()
-            with pa.ipc.new_stream(out, totals.schema) as writer:
-                writer.write_batch(totals)
-            self.counts.updateValue((int(hour),), (out.getvalue().to_pybytes(),))
-            self.changed.updateValue((int(hour),), (now,))
+            self.counts.updateValue((hour,), (_packed(totals.groupby(names, as_index=False)["n"].max()),))
+            self.changed.updateValue((hour,), (now,))
             yield part[[*ORDER, *names, "count"]]
         for (hour,), (at,) in list(self.changed.iterator()):
             if at < now - self.keep_ms:
