@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from tidewater.operators.distinct import approx_distinct
 from tidewater.operators.lateness import with_lateness
 from tidewater.plans import devices, text
 
@@ -43,3 +46,13 @@ def test_lateness_quantiles_rank(spark, tables):
         for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - p * len(vals)) for k in ranks) <= 0.01 * len(vals) + 1
+
+
+def test_distinct_values_of_small_and_large_groups(spark):
+    # made-up groups: one too large for its cells, many small ones, one of nulls and one without a name
+    df = spark.range(30000).selectExpr("if(id < 20000, 'large', string(id % 700)) g", "id v") \
+        .union(spark.createDataFrame([("nulls", None), (None, 1), (None, 2)], "g string, v bigint"))
+    got = {r["g"]: r["estimate"] for r in approx_distinct(df, ["g"], "v").collect()}
+    sketches = {r["g"]: r["n"] for r in df.groupBy("g").agg(F.approx_count_distinct("v", 0.02).alias("n")).collect()}
+    assert got == sketches
+    assert got["nulls"] == 0 and got[None] == 2 and abs(got["large"] - 20000) <= 2000

@@ -15,6 +15,7 @@ from tidewater.functions.device_json import DEVICE_FIELDS
 from tidewater.functions.time import MINUTE_MS
 from tidewater.operators import devices as D
 from tidewater.operators.components import block_components
+from tidewater.operators.distinct import approx_distinct
 from tidewater.operators.lateness import with_event_time, with_lateness
 from tidewater.operators.ordered import previous_in_order
 from tidewater.operators.records import distinct_records
@@ -196,9 +197,9 @@ def distinct_devices_per_block_window(spark: SparkSession, base: str) -> DataFra
 
 
 def approx_distinct_devices_per_block_window(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct devices per block and minute from HyperLogLog++ sketches."""
+    """Estimated distinct devices per block and minute."""
     v = _timed(D.valid_events(_log(spark, base), layout=False))
-    return v.groupBy("key", "window_start").agg(F.approx_count_distinct("id", rsd).cast("bigint").alias("est_devices"))
+    return approx_distinct(v, ["key", "window_start"], "id", rsd).withColumnRenamed("estimate", "est_devices")
 
 
 def top_blocks_per_window(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
