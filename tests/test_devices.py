@@ -96,3 +96,11 @@ def test_resumed_enrichment_goes_on_with_the_same_values(spark, tables, monkeypa
     resumed = D.enrich_history(D.valid_events(log), start=start).toPandas()
     assert 0 < len(resumed) < len(whole)
     assert_same_rows(resumed, whole[whole["offset"] >= whole["start"].fillna(0)], list(resumed.columns))
+
+
+def test_whole_numbers_are_read_without_their_text(spark, monkeypatch):
+    from tidewater.functions import device_json
+    monkeypatch.setattr(device_json, "lenient_long", lambda text: F.lit(-1).cast("long"))
+    # made-up messages
+    log = spark.createDataFrame([('{"id": "a", "count": 7}',), ('{"id": "b", "count": "7"}',)], "value string")
+    assert {r["id"]: r["count"] for r in device_json.parse_device_value(log).collect()} == {"a": 7, "b": -1}
