@@ -104,3 +104,15 @@ def test_whole_numbers_are_read_without_their_text(spark, monkeypatch):
     # made-up messages
     log = spark.createDataFrame([('{"id": "a", "count": 7}',), ('{"id": "b", "count": "7"}',)], "value string")
     assert {r["id"]: r["count"] for r in device_json.parse_device_value(log).collect()} == {"a": 7, "b": -1}
+
+
+def test_more_events_are_enriched_by_more_tasks(spark, tables, monkeypatch):
+    from tidewater.operators import devices as D
+    from tidewater.operators import records
+    monkeypatch.setattr(records, "CHUNK_SIZE", 7)
+    events = D.valid_events(read_table(spark, str(tables / "sf0.001"), "device_log"))
+    whole = D.enrich_history(events)
+    monkeypatch.setattr(D, "ROWS_A_TASK", 20)
+    spread = D.enrich_history(events)
+    assert spread.rdd.getNumPartitions() > events.count() // 20
+    assert_same_rows(spread.toPandas(), whole.toPandas(), list(whole.columns))

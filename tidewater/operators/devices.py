@@ -26,6 +26,9 @@ from tidewater.operators import records
 from tidewater.operators.records import distinct_records
 from tidewater.session import saved
 
+#: About as many rows as one task of the enrichment sorts at a time.
+ROWS_A_TASK = 250_000
+
 PAYLOAD_COLUMNS = ["id", "action", "count", "payload_timestamp", "history_device_count", "history_block_count",
                    "history_last_seen", "history_window_start", "meta"]
 
@@ -96,7 +99,9 @@ def enrich_history(events: DataFrame, size_ms: int = MINUTE_MS, late_mode: str =
     if start is not None:
         d = d.join(start, ["topic", "partition"], "left").withColumn("start", F.coalesce("start", F.lit(0))) \
             .where(F.col("chunk") >= F.expr(f"start div {records.CHUNK_SIZE}"))
-    d = d.repartition(*position).select(
+    # the sorts of a task take about a kilobyte a row, so more rows need more tasks
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_A_TASK + 1)
+    d = d.repartition(tasks, *position).select(
         "*", so_far(F.max("_newest")).alias("_newest_before"), so_far(F.last("_time", ignorenulls=True), "id").alias("_time_before"),
         so_far(F.sum("_devices"), "id", "window_start").alias("_device_rank"),
         so_far(F.sum("_blocks"), "key", "window_start").alias("_block_rank")).where(F.col("offset").isNotNull() if start is None else F.col("offset") >= F.col("start"))
