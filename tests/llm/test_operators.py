@@ -65,6 +65,27 @@ def test_jaccard_components_equal_brute_force(spark):
     assert {tuple(r) for r in got} == {(i, len(sets[i]), find(i)) for i in range(len(texts))}
 
 
+def test_candidates_grow_with_the_copies_of_a_text_not_with_their_square(spark, monkeypatch):
+    r = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(600):  # made-up copies, each with up to five words of its own
+        words = list(base)
+        for at in r.sample(range(150), r.randrange(6)):
+            words[at] = f"x{i}y{at}"
+        texts.append(" ".join(words))
+    asked, narrowed = [], jaccard_join._narrowed
+
+    def counted(pairs, docs, like):
+        asked.append(pairs.count())
+        return narrowed(pairs, docs, like)
+
+    monkeypatch.setattr(jaccard_join, "_narrowed", counted)
+    got = jaccard_join.components(table(spark, texts).select("doc_id", "text"), jaccard_join.Similarity())
+    assert got.count() == 600
+    assert sum(asked) < 20 * 600
+
+
 def test_repeated_bytes_equal_brute_force(spark):
     r = random.Random(5)
     noise = lambda n: "".join(r.choices("abcdefgh é", k=n))

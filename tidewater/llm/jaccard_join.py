@@ -14,15 +14,18 @@ copied into the regions of exactly these.  No pair can be missed.  Very common s
 last in the order, which keeps the regions of shared passages small.
 
 *Inside a region* documents are sorted by size, which is their distance from the empty set.
-By the triangle inequality only sizes within a factor of 0.85 can pair up, and so can only
-documents with close shingle counts in 32 fixed classes.  Of the pairs that are left, those
-not yet connected get their exact similarity computed.
+By the triangle inequality only sizes within a factor of 0.85 can pair up.  Each document also
+carries 256 parity bits: whether it has an odd number of shingles in each of 256 fixed classes.  Each bit
+in which two documents differ stands for a shingle that only one of them has, so pairs with too many
+such bits cannot link.  Of the pairs that are left, those not yet connected get their exact
+similarity computed.
 
 *Recursion.*  A region with over ``REGION`` documents (a group of near copies, say) first
-compares neighbours only.  What these links connect is one component.  Documents of the region
-that are still in different components are then joined again, until all are compared or
-connected.  So large groups cost about as many comparisons as they have members, and no
-component is missed.
+compares neighbours only.  What these links connect is one component.  Then all documents outside the
+component of the region's hub, the document with most links so far, are compared with the hub: edited copies
+of one text are closer to it than to each other.  Documents of the region that are still in different
+components are then joined again, until all are compared or connected.  So large groups cost about as many
+comparisons as they have members, and no component is missed.
 
 Documents with equal shingle sets are joined once.  Null and empty texts have no shingles
 and link with nothing.  Rows that repeat a ``doc_id`` count as one document with the
@@ -35,7 +38,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import kernels as k
@@ -43,9 +46,10 @@ from tidewater.llm.tables import join_side
 from tidewater.operators.graph import connected_components
 from tidewater.session import saved
 
-CLASSES = 32
+#: Columns with the parity bits of a shingle set, 64 each.
+BITS = ["bits0", "bits1", "bits2", "bits3"]
 WIDE = 1024
-REGION = 48
+REGION = 12
 #: Slots of the table of common shingles.
 COMMON = 1 << 22
 
@@ -67,6 +71,17 @@ class Similarity:
     def window(self, n: int) -> int:
         return n + (self.percent * n) // -100 + 1 if n else 0
 
+    def most_apart(self, total):
+        """How many shingles two linked sets of ``total`` shingles together may not share; for numbers and arrays."""
+        return total - 2 * -(-self.percent * total // (100 + self.percent))
+
+    def may_link(self, a: str, b: str) -> Column:
+        """Whether size and parity bits of the rows ``a`` and ``b`` let them link."""
+        apart = " + ".join(f"bit_count({a}.{c} ^ {b}.{c})" for c in BITS)
+        least, total = f"least({a}.n, {b}.n)", f"({a}.n + {b}.n)"
+        shared = f"(({self.percent} * {total} + {99 + self.percent}) div {100 + self.percent})"
+        return F.expr(f"100 * {least} >= {self.percent} * greatest({a}.n, {b}.n) AND {apart} <= {total} - 2 * {shared}")
+
 
 def _common_shingles(docs: DataFrame, like: Similarity) -> np.ndarray:
     """Slots of shingles that are in over 0.2 % of the documents of some input partition.
@@ -91,52 +106,49 @@ def _common_shingles(docs: DataFrame, like: Similarity) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, like: Similarity) -> DataFrame:
-    """``doc_id, n, same, profile, pivots``: size, identity and class counts of a set, and its regions."""
+    """``doc_id, n, same, pivots`` and :data:`BITS`: size and identity of a set, its regions and its parity bits."""
     common = docs.sparkSession.sparkContext.broadcast(np.packbits(_common_shingles(docs, like)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(common.value).astype(bool)
         for batch in batches:
             for row, sets in like.sets(batch.column(1)):
-                pivots, same, profile = [], [], []
+                pivots, same, odd = [], [], []
                 for s in sets:
                     last = table[s % np.uint64(COMMON)]
                     pivots.append(np.concatenate([s[~last], s[last]])[:like.window(len(s))])
                     both = (s.sum(dtype=np.uint64), k.mix(s).sum(dtype=np.uint64))
                     same.append(b"".join(int(x).to_bytes(8, "big") for x in both))
-                    profile.append(np.minimum(np.bincount((s >> np.uint64(40)) % CLASSES, minlength=CLASSES), 255).astype(np.uint8).tobytes())
+                    odd.append(np.bincount((s >> np.uint64(40)) % np.uint64(64 * len(BITS)), minlength=64 * len(BITS)) & 1)
+                bits = np.packbits(np.array(odd, np.uint8), axis=1).view(np.int64)
                 sizes = np.array([len(p) for p in pivots])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(same, pa.binary()), pa.array(profile, pa.binary()),
-                    k.list_array(np.concatenate(pivots).view(np.int64), np.concatenate([[0], np.cumsum(sizes)]))],
-                    ["doc_id", "n", "same", "profile", "pivots"])
+                    pa.array(same, pa.binary()), k.list_array(np.concatenate(pivots).view(np.int64), np.concatenate([[0], np.cumsum(sizes)])),
+                    *(pa.array(np.ascontiguousarray(column)) for column in bits.T)],
+                    ["doc_id", "n", "same", "pivots", *BITS])
 
-    return docs.mapInArrow(run, "doc_id long, n long, same binary, profile binary, pivots array<long>")
+    return docs.mapInArrow(run, "doc_id long, n long, same binary, pivots array<long>, " + ", ".join(f"{c} long" for c in BITS))
 
 
 def _join_regions(like: Similarity):
-    """Pairs within regions, from rows ``pivot, n, doc_id, profile`` sorted by pivot and size.
+    """Pairs within regions, from rows ``pivot, n, doc_id`` and :data:`BITS` sorted by pivot and size.
 
     Yields ``a, b`` to verify, and ``a, pivot`` (negative flag) for regions left for recursion.
     """
 
     def close(n: np.ndarray, p: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        total = n[i] + n[j]
-        most = total - 2 * -(-like.percent * total // (100 + like.percent))  # shingles that only one may have
-        ok = 100 * n[i] >= like.percent * n[j]
-        gap = np.abs(p[i].astype(np.int16) - p[j]).sum(1)
-        return ok & (gap <= most)
+        apart = np.bitwise_count((p[i] ^ p[j]).view(np.uint64)).sum(1, dtype=np.int64)
+        return (100 * n[i] >= like.percent * n[j]) & (apart <= like.most_apart(n[i] + n[j]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             pivot, n, doc = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(3))
-            prof = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, CLASSES)
-            now = (pivot, n, doc, prof)
+            now = (pivot, n, doc, np.stack([batch.column(3 + c).to_numpy() for c in range(len(BITS))], axis=1))
             if rest is not None:
                 now = tuple(np.concatenate([x, y]) for x, y in zip(rest, now))
-            pivot, n, doc, prof = now
+            pivot, n, doc, bits = now
             old = 0 if rest is None else len(rest[0])
             left, right = [], []
             for step in range(1, REGION):
@@ -144,7 +156,7 @@ def _join_regions(like: Similarity):
                 i = i[pivot[i] == pivot[i + step]]
                 if not len(i):
                     break
-                i = i[close(n, prof, i, i + step)]
+                i = i[close(n, bits, i, i + step)]
                 left.append(doc[i]), right.append(doc[i + step])
             rest = tuple(x[-REGION:] for x in now)
             # a row whose region began REGION rows earlier has partners that were not compared
@@ -210,7 +222,7 @@ def _narrowed(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
             keep = []
             for total, x, y in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
                 p, q = (np.frombuffer(v.as_buffer(), np.uint8).astype(np.int16) for v in (x, y))
-                keep.append(np.abs(p - q).sum() <= total - 2 * -(-like.percent * total // (100 + like.percent)))
+                keep.append(np.abs(p - q).sum() <= like.most_apart(total))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -223,10 +235,10 @@ def _narrowed(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
 def connect(pairs: DataFrame, links: DataFrame | None, docs: DataFrame, like: Similarity) -> tuple[DataFrame, DataFrame]:
     """``links, groups``: enough links among the candidate ``pairs`` (``a < b``) to connect all that belong together.
 
-    Each document is first compared with one candidate.  Pairs that this connects need no
+    Each document is first compared with up to 128 candidates.  Pairs that this connects need no
     comparison; of the others, each round compares eight times as many, until none is left.
     """
-    pairs, most = _narrowed(saved(pairs, "candidates"), docs, like), 1
+    pairs, most = _narrowed(saved(pairs, "candidates"), docs, like), 128
     while True:
         turn = Window.partitionBy("b").orderBy("a")
         ranked = saved(pairs.withColumn("turn", F.row_number().over(turn)), "candidates")
@@ -246,43 +258,53 @@ def components(docs: DataFrame, like: Similarity) -> DataFrame:
     profiles = saved(_profiles(docs, like), "profiles")
     first = saved(profiles.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("doc_id")), "first")
     rows = join_side(profiles, first.select("doc_id"), ["doc_id"], "inner")
-    regions = rows.select(F.explode("pivots").alias("pivot"), "n", "doc_id", "profile")
+    regions = rows.select(F.explode("pivots").alias("pivot"), "n", "doc_id", *BITS)
     found = saved(regions.repartition("pivot").sortWithinPartitions("pivot", "n", "doc_id")
                   .mapInArrow(_join_regions(like), "a long, b long, large boolean").distinct(), "pairs")
     pairs = found.where("NOT large").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
     links, groups = connect(pairs, None, docs, like)
     large = found.where("large").select(F.col("a").alias("pivot"))
     if large.limit(1).count():
-        links, groups = connect(_far_pairs(regions, large, groups, like), links, docs, like)
+        inside = saved(join_side(regions, large, ["pivot"], "inner"), "inside")
+        links, groups = connect(_hub_pairs(inside, links, groups, like), links, docs, like)
+        links, groups = connect(_far_pairs(inside, groups, like), links, docs, like)
     heads = first.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select("same", "n", F.coalesce("component", "doc_id").alias("head"))
     return profiles.select("doc_id", "n", "same").join(heads, ["same", "n"], "left") \
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("head", "doc_id").alias("component_id"))
 
 
-def _far_pairs(regions: DataFrame, large: DataFrame, groups: DataFrame, like: Similarity) -> DataFrame:
-    """Candidate pairs of documents of large regions that are in different components so far."""
-    inside = join_side(regions, large, ["pivot"], "inner") \
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+def _mixed_regions(inside: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of regions that hold several components so far, with their ``component``."""
+    rows = inside.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = inside.groupBy("pivot").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("pivot")
-    open_rows = saved(inside.join(mixed, "pivot"), "open")
-    band = F.floor(F.log(F.col("n").cast("double")) / F.lit(-float(np.log(like.percent / 100)))).cast("long")
-    a = open_rows.select("pivot", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"), F.col("profile").alias("p_a"), band.alias("band"))
-    b = open_rows.select("pivot", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"), F.col("profile").alias("p_b"),
-                         F.explode(F.array(band, band - 1)).alias("band"))
-    near = (F.col("n_a") <= F.col("n_b")) & (100 * F.col("n_a") >= like.percent * F.col("n_b")) & (F.col("c_a") != F.col("c_b"))
+    mixed = rows.groupBy("pivot").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("pivot")
+    return saved(join_side(rows, mixed, ["pivot"], "inner"), "open")
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            p, q = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16) for c in (3, 4))
-            total = batch.column(2).to_numpy()
-            most = total - 2 * -(-like.percent * total // (100 + like.percent))
-            yield batch.select([0, 1]).filter(pa.array(np.abs(p - q).sum(1) <= most))
 
-    pairs = a.join(b, ["pivot", "band"]).where(near).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "p_a", "p_b") \
-        .mapInArrow(close, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """The rows ``a`` and ``b`` of a join as pairs of ids, the smaller one first, once each."""
+    return pairs.select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+
+
+def _hub_pairs(inside: DataFrame, links: DataFrame, groups: DataFrame, like: Similarity) -> DataFrame:
+    """Candidate pairs of each large region's document with most links and those in other components."""
+    rows = _mixed_regions(inside, groups)
+    degree = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("degree"))
+    row = F.struct("degree", "doc_id", "n", "component", *BITS)
+    hubs = rows.join(degree, "doc_id").groupBy("pivot").agg(F.max(row).alias("hub")).select("pivot", "hub.*")
+    return _ordered_pairs(rows.alias("a").join(hubs.alias("b"), (F.col("a.pivot") == F.col("b.pivot"))
+                                               & (F.col("a.component") != F.col("b.component")) & like.may_link("a", "b")))
+
+
+def _far_pairs(inside: DataFrame, groups: DataFrame, like: Similarity) -> DataFrame:
+    """Candidate pairs of documents of large regions that are in different components so far."""
+    band = F.floor(F.log(F.col("n").cast("double")) / F.lit(-float(np.log(like.percent / 100)))).cast("long")
+    rows = _mixed_regions(inside, groups).withColumn("band", band)
+    larger = rows.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
+    in_order = F.struct("a.n", "a.doc_id") < F.struct("b.n", "b.doc_id")
+    return _ordered_pairs(rows.alias("a").join(larger.alias("b"), (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.band") == F.col("b.band"))
+                                               & (F.col("a.component") != F.col("b.component")) & in_order & like.may_link("a", "b")))
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
