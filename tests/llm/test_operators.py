@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,15 @@ def test_passages_are_found_and_clean_texts_stay(spark):
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_kept_texts_leave_a_task_in_slices():
+    texts = [f"made up text {i} " * 20_000 for i in range(6)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6), pa.int64()), pa.array(texts), pa.nulls(6, pa.list_(pa.int64())), pa.array([False] * 6)],
+                                       ["doc_id", "text", "marks", "copy"])
+    out = list(passages._remove(iter([batch])))
+    assert [(i, t) for b in out for i, t in zip(b.column(0).to_pylist(), b.column(4).to_pylist())] == list(enumerate(texts))
+    assert max(b.nbytes for b in out) < 1_100_000
+
+
 def test_token_counts_equal_the_library():
     from tokenizers import Tokenizer
 
