@@ -87,6 +87,22 @@ def test_candidates_grow_with_the_copies_of_a_text_not_with_their_square(spark,
     assert sum(asked) < 20 * 600
 
 
+def test_long_texts_that_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    r = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(100))
+    texts = [" ".join(f"w{r.randrange(10**9)}" for _ in range(3000)) + " " + passage for _ in range(150)]  # made-up words
+    asked, narrowed = [], jaccard_join._narrowed
+
+    def counted(pairs, docs, like):
+        asked.append(pairs.count())
+        return narrowed(pairs, docs, like)
+
+    monkeypatch.setattr(jaccard_join, "_narrowed", counted)
+    got = jaccard_join.components(table(spark, texts).select("doc_id", "text"), jaccard_join.Similarity())
+    assert got.where("component_id = doc_id").count() == 150
+    assert sum(asked) < 10 * 150
+
+
 def test_repeated_bytes_equal_brute_force(spark):
     r = random.Random(5)
     noise = lambda n: "".join(r.choices("abcdefgh é", k=n))

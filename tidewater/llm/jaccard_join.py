@@ -13,19 +13,18 @@ one global order, and a document's home region is its first shingle.
 copied into the regions of exactly these.  No pair can be missed.  Very common shingles come
 last in the order, which keeps the regions of shared passages small.
 
-*Inside a region* documents are sorted by size, which is their distance from the empty set.
-By the triangle inequality only sizes within a factor of 0.85 can pair up.  Each document also
+*Inside a region* all documents are compared with one of them, its hub.  The hub is the smallest id, so the
+regions of a group of near copies mostly name the same few hubs, and a group costs about as many comparisons as it has
+members.  By the triangle inequality only sizes within a factor of 0.85 can pair up.  Each document also
 carries 256 parity bits: whether it has an odd number of shingles in each of 256 fixed classes.  Each bit
 in which two documents differ stands for a shingle that only one of them has, so pairs with too many
 such bits cannot link.  Of the pairs that are left, those not yet connected get their exact
 similarity computed.
 
-*Recursion.*  A region with over ``REGION`` documents (a group of near copies, say) first
-compares neighbours only.  What these links connect is one component.  Then all documents outside the
-component of the region's hub, the document with most links so far, are compared with the hub: edited copies
-of one text are closer to it than to each other.  Documents of the region that are still in different
-components are then joined again, until all are compared or connected.  So large groups cost about as many
-comparisons as they have members, and no component is missed.
+*Recursion.*  What these links connect is one component.  Regions that still hold several components are joined
+again, with another hub: the document that is close to most others by its parity bits, as edited copies of
+one text are closer to it than to each other.  Documents that are then still in different
+components are compared with each other, until all are compared or connected.  So no component is missed.
 
 Documents with equal shingle sets are joined once.  Null and empty texts have no shingles
 and link with nothing.  Rows that repeat a ``doc_id`` count as one document with the
@@ -49,7 +48,12 @@ from tidewater.session import saved
 #: Columns with the parity bits of a shingle set, 64 each.
 BITS = ["bits0", "bits1", "bits2", "bits3"]
 WIDE = 1024
-REGION = 12
+#: Documents with more shingles have too many odd ones for :data:`BITS`.
+LONG = 500
+#: Parity bits of long documents that are still apart after their region's hubs; enough for texts of some 12,000 words.
+FINE = 4096
+#: Following documents of a region that tell how central a document is.
+AROUND = 11
 #: Slots of the table of common shingles.
 COMMON = 1 << 22
 
@@ -73,6 +77,8 @@ class Similarity:
 
     def most_apart(self, total):
         """How many shingles two linked sets of ``total`` shingles together may not share; for numbers and arrays."""
+        if isinstance(total, Column):
+            return total - 2 * F.ceil(self.percent * total / (100 + self.percent))
         return total - 2 * -(-self.percent * total // (100 + self.percent))
 
     def may_link(self, a: str, b: str) -> Column:
@@ -132,41 +138,40 @@ def _profiles(docs: DataFrame, like: Similarity) -> DataFrame:
 
 
 def _join_regions(like: Similarity):
-    """Pairs within regions, from rows ``pivot, n, doc_id`` and :data:`BITS` sorted by pivot and size.
+    """Each document of a region with the region's first one, from rows ``pivot, n, doc_id`` and :data:`BITS` sorted by pivot and id.
 
-    Yields ``a, b`` to verify, and ``a, pivot`` (negative flag) for regions left for recursion.
+    Adds that ``hub``, whether the two ``may_link``, and how many documents ``around`` in the region may link.
     """
 
     def close(n: np.ndarray, p: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         apart = np.bitwise_count((p[i] ^ p[j]).view(np.uint64)).sum(1, dtype=np.int64)
-        return (100 * n[i] >= like.percent * n[j]) & (apart <= like.most_apart(n[i] + n[j]))
+        return (100 * np.minimum(n[i], n[j]) >= like.percent * np.maximum(n[i], n[j])) & (apart <= like.most_apart(n[i] + n[j]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+        hub = None
         for batch in batches:
-            pivot, n, doc = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(3))
-            now = (pivot, n, doc, np.stack([batch.column(3 + c).to_numpy() for c in range(len(BITS))], axis=1))
-            if rest is not None:
-                now = tuple(np.concatenate([x, y]) for x, y in zip(rest, now))
+            now = [batch.column(c).to_numpy(zero_copy_only=False) for c in range(3)]
+            now.append(np.stack([batch.column(3 + c).to_numpy() for c in range(len(BITS))], axis=1))
+            if hub is not None:  # the last region may go on
+                now = [np.concatenate([x, y]) for x, y in zip(hub, now)]
             pivot, n, doc, bits = now
-            old = 0 if rest is None else len(rest[0])
-            left, right = [], []
-            for step in range(1, REGION):
-                i = np.arange(max(0, old - step), len(pivot) - step)
-                i = i[pivot[i] == pivot[i + step]]
+            if not len(pivot):
+                continue
+            begin = np.flatnonzero(np.concatenate([[True], pivot[1:] != pivot[:-1]]))
+            first = np.repeat(begin, np.diff(np.append(begin, len(pivot))))
+            hub = [x[begin[-1]:begin[-1] + 1] for x in now]
+            around = np.zeros(len(pivot), np.int64)
+            for step in range(1, AROUND + 1):
+                i = np.flatnonzero(pivot[step:] == pivot[:-step])
                 if not len(i):
                     break
                 i = i[close(n, bits, i, i + step)]
-                left.append(doc[i]), right.append(doc[i + step])
-            rest = tuple(x[-REGION:] for x in now)
-            # a row whose region began REGION rows earlier has partners that were not compared
-            far = np.arange(max(0, old - REGION), len(pivot) - REGION)
-            far = far[pivot[far] == pivot[far + REGION]] if len(far) else far
-            large = np.unique(pivot[far + REGION]) if len(far) else pivot[:0]
-            a = np.concatenate([*left, large]) if left else large
-            b = np.concatenate([*right, np.full(len(large), -1)]) if left else np.full(len(large), -1)
-            flag = np.arange(len(a)) >= len(a) - len(large)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(flag)], ["a", "b", "large"])
+                around[i] += 1
+                around[i + step] += 1
+            i = np.flatnonzero(doc != doc[first])
+            columns = [pivot[i], n[i], doc[i], *bits[i].T, doc[first[i]], close(n, bits, first[i], i), around[i]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns],
+                                             ["pivot", "n", "doc_id", *BITS, "hub", "may_link", "around"])
 
     return run
 
@@ -259,26 +264,42 @@ def components(docs: DataFrame, like: Similarity) -> DataFrame:
     first = saved(profiles.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("doc_id")), "first")
     rows = join_side(profiles, first.select("doc_id"), ["doc_id"], "inner")
     regions = rows.select(F.explode("pivots").alias("pivot"), "n", "doc_id", *BITS)
-    found = saved(regions.repartition("pivot").sortWithinPartitions("pivot", "n", "doc_id")
-                  .mapInArrow(_join_regions(like), "a long, b long, large boolean").distinct(), "pairs")
-    pairs = found.where("NOT large").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
+    schema = ", ".join(["pivot long, n long, doc_id long", *(f"{c} long" for c in BITS), "hub long, may_link boolean, around long"])
+    inside = saved(regions.repartition("pivot").sortWithinPartitions("pivot", "doc_id").mapInArrow(_join_regions(like), schema), "inside")
+    pairs = inside.where("may_link").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links, groups = connect(pairs, None, docs, like)
-    large = found.where("large").select(F.col("a").alias("pivot"))
-    if large.limit(1).count():
-        inside = saved(join_side(regions, large, ["pivot"], "inner"), "inside")
-        links, groups = connect(_hub_pairs(inside, links, groups, like), links, docs, like)
-        links, groups = connect(_far_pairs(inside, groups, like), links, docs, like)
+    links, groups = connect(_hub_pairs(inside, groups, like), links, docs, like)
+    links, groups = connect(_far_pairs(inside, groups, docs, like), links, docs, like)
     heads = first.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select("same", "n", F.coalesce("component", "doc_id").alias("head"))
     return profiles.select("doc_id", "n", "same").join(heads, ["same", "n"], "left") \
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("head", "doc_id").alias("component_id"))
 
 
+def _fine_parity(docs: DataFrame, ids: DataFrame, like: Similarity) -> DataFrame:
+    """``doc_id, fine``: :data:`FINE` parity bits of the documents ``ids``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, sets in like.sets(batch.column(1)):
+                odd = [np.packbits(np.bincount((s >> np.uint64(40)) % np.uint64(FINE), minlength=FINE) & 1) for s in sets]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), k.list_array(
+                    np.concatenate(odd).view(np.int64), np.arange(len(sets) + 1) * (FINE // 64))], ["doc_id", "fine"])
+
+    return join_side(docs, ids, ["doc_id"], "inner").select("doc_id", "text").mapInArrow(run, "doc_id long, fine array<long>")
+
+
 def _mixed_regions(inside: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of regions that hold several components so far, with their ``component``."""
+    """The rows of regions that hold several components so far, with their ``component``.
+
+    A region's first hub is not among them, as all others have been compared with it.  Of regions with the same
+    documents, like those of one shared passage, one is enough.
+    """
     rows = inside.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = rows.groupBy("pivot").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("pivot")
+    mixed = rows.groupBy("pivot").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("size"),
+                                      F.expr("bit_xor(xxhash64(doc_id))").alias("members")).where("lo < hi") \
+        .groupBy("lo", "hi", "size", "members").agg(F.min("pivot").alias("pivot")).select("pivot")
     return saved(join_side(rows, mixed, ["pivot"], "inner"), "open")
 
 
@@ -287,24 +308,26 @@ def _ordered_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
 
 
-def _hub_pairs(inside: DataFrame, links: DataFrame, groups: DataFrame, like: Similarity) -> DataFrame:
-    """Candidate pairs of each large region's document with most links and those in other components."""
+def _hub_pairs(inside: DataFrame, groups: DataFrame, like: Similarity) -> DataFrame:
+    """Candidate pairs of each open region's most central document and those in other components."""
     rows = _mixed_regions(inside, groups)
-    degree = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("degree"))
-    row = F.struct("degree", "doc_id", "n", "component", *BITS)
-    hubs = rows.join(degree, "doc_id").groupBy("pivot").agg(F.max(row).alias("hub")).select("pivot", "hub.*")
+    central = rows.groupBy("doc_id").agg(F.sum("around").alias("central"))
+    row = F.struct("central", "doc_id", "n", "component", *BITS)
+    hubs = rows.join(central, "doc_id").groupBy("pivot").agg(F.max(row).alias("hub")).select("pivot", "hub.*")
     return _ordered_pairs(rows.alias("a").join(hubs.alias("b"), (F.col("a.pivot") == F.col("b.pivot"))
                                                & (F.col("a.component") != F.col("b.component")) & like.may_link("a", "b")))
 
 
-def _far_pairs(inside: DataFrame, groups: DataFrame, like: Similarity) -> DataFrame:
-    """Candidate pairs of documents of large regions that are in different components so far."""
-    band = F.floor(F.log(F.col("n").cast("double")) / F.lit(-float(np.log(like.percent / 100)))).cast("long")
-    rows = _mixed_regions(inside, groups).withColumn("band", band)
-    larger = rows.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
+def _far_pairs(inside: DataFrame, groups: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """Candidate pairs of documents of a region that are in different components so far."""
+    rows = _mixed_regions(inside, groups)
+    long = _fine_parity(docs, rows.where(F.col("n") > LONG).select("doc_id").distinct(), like)
+    rows = saved(join_side(rows, long, ["doc_id"]), "open")
     in_order = F.struct("a.n", "a.doc_id") < F.struct("b.n", "b.doc_id")
-    return _ordered_pairs(rows.alias("a").join(larger.alias("b"), (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.band") == F.col("b.band"))
-                                               & (F.col("a.component") != F.col("b.component")) & in_order & like.may_link("a", "b")))
+    apart = F.aggregate(F.zip_with("a.fine", "b.fine", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return _ordered_pairs(rows.alias("a").join(rows.alias("b"), (F.col("a.pivot") == F.col("b.pivot"))
+                                               & (F.col("a.component") != F.col("b.component")) & in_order & like.may_link("a", "b")
+                                               & (F.coalesce(apart, F.lit(0)) <= like.most_apart(F.col("a.n") + F.col("b.n")))))
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
