@@ -14,12 +14,16 @@ from tidewater.functions.text import token_rows
 from tidewater.functions.time import DAY_MS, MINUTE_MS, default_grace
 from tidewater.functions.device_json import parse_device_value
 from tidewater.operators import devices as D
+from tidewater.operators.records import distinct_records
 from tidewater.session import use_rocksdb_state
 from tidewater.sources.envelope import read_records, read_records_stream
 from tidewater.sources.sinks import Upserts, read_batches, read_upserted, write_batch
 from tidewater.streaming.ordered import within_grace
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
+#: Names 64 offsets in a row, whose places are the bits of one number.
+BLOCK_KEY = ["topic", "partition", "block"]
+OFFSET_BIT = "shiftleft(1L, cast(`offset` % 64 AS int))"
 #: How far the clock of one source partition may trail the newest time of all.
 LAG_MS = DAY_MS
 
@@ -123,13 +127,35 @@ def run_window_key_counts(spark: SparkSession, source: str, output: str, checkpo
 
 # ------------------------------------------------------------------ ingestion
 
+def _not_taken(batch: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """The messages of a batch, once each, whose offsets are not among the ``taken`` ones."""
+    rows = distinct_records(batch).drop("chunk").withColumn("block", F.expr("`offset` div 64"))
+    if taken is not None:
+        rows = rows.join(taken, BLOCK_KEY, "left").where(F.coalesce(F.col("bits").bitwiseAND(F.expr(OFFSET_BIT)), F.lit(0)) == 0).drop("bits")
+    return rows
+
+
+def _taken_with(rows: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """The blocks of offsets that new ``rows`` touch, with the bits of earlier and new ones."""
+    new = rows.groupBy(*BLOCK_KEY).agg(F.bit_or(F.expr(OFFSET_BIT)).alias("bits"))
+    if taken is None:
+        return new
+    return new.join(taken.withColumnRenamed("bits", "earlier"), BLOCK_KEY, "left") \
+        .select(*BLOCK_KEY, F.col("bits").bitwiseOR(F.coalesce("earlier", F.lit(0))).alias("bits"))
+
+
 def run_ingest(spark: SparkSession, source: str, typed: str, quarantine: str, checkpoint: str,
                fmt: str = "parquet", options: dict | None = None, available_now: bool = True):
-    """Decode the device topic into a typed table and a quarantine table, once per message."""
-    raw = read_records_stream(spark, source, fmt, options).dropDuplicates(MESSAGE_KEY)
+    """Decode the device topic into a typed table and a quarantine table, once per message.
+
+    The offsets taken so far are kept as bits in a table under ``checkpoint``.
+    """
+    raw = read_records_stream(spark, source, fmt, options)
+    taken = Upserts(f"{checkpoint.rstrip('/')}/taken", BLOCK_KEY)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        d = D.quarantine_reason(parse_device_value(batch))
+        before = read_upserted(batch.sparkSession, taken.path, BLOCK_KEY, before=batch_id)
+        d = D.quarantine_reason(parse_device_value(_not_taken(batch, before)))
         d.persist()
         try:
             ok = d.where(F.col("parse_error").isNull()).select(
@@ -139,6 +165,7 @@ def run_ingest(spark: SparkSession, source: str, typed: str, quarantine: str, ch
             bad = d.where(F.col("reason").isNotNull()).select("key", "topic", "partition", "offset", "value",
                                                              "reason")
             write_batch(bad, quarantine, batch_id)
+            taken.write(_taken_with(d, before), batch_id)
         finally:
             d.unpersist()
     return _start(raw, "append", run, checkpoint, available_now)
